@@ -16,7 +16,6 @@ SUM_PRECISION = 38
 SUM_SCALE = 10
 
 _DIRTY_KEEP = r"[^0-9.\-]"
-_DIRTY_NUMBER = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 _PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
@@ -26,7 +25,9 @@ def parse_dirty_number(c: Column | str) -> Column:
     Lossy on purpose: '$1,234.50' gives 1234.5, '15%' gives 15 and '1e3' gives 13.
     """
     kept = F.regexp_replace(col_of(c), _DIRTY_KEEP, "")
-    return F.when(kept.rlike(_DIRTY_NUMBER), kept.try_cast("double"))
+    # Only digits, points and minus signs remain, so the number parser accepts exactly an
+    # optional leading minus and digits with at most one point ('5-', '1.2.3' fail).
+    return kept.try_cast("double")
 
 
 def parse_number(c: Column | str) -> Column:

@@ -26,7 +26,9 @@ INVENTORY_MEASURES = (
     "any_stock_out",
 )
 
-_ZERO = F.lit(0).cast(f"decimal({SUM_PRECISION},{SUM_SCALE})")
+
+def _zero():
+    return F.lit(0).cast(f"decimal({SUM_PRECISION},{SUM_SCALE})")
 
 
 def sales_region_partials(sales: DataFrame) -> DataFrame:
@@ -79,9 +81,9 @@ def finish_sales_rollup(partials: DataFrame) -> DataFrame:
     """One row per product from (product_code, region) partials."""
     return partials.groupBy("product_code").agg(
         F.sum("n_transactions").cast("bigint").alias("total_transactions"),
-        F.coalesce(F.sum("units_sum"), _ZERO).cast("double").alias("total_units_sold"),
-        round_decimal_to_double(F.coalesce(F.sum("gross_sum"), _ZERO)).alias("total_gross_revenue"),
-        round_decimal_to_double(F.coalesce(F.sum("net_sum"), _ZERO)).alias("total_net_revenue"),
+        F.coalesce(F.sum("units_sum"), _zero()).cast("double").alias("total_units_sold"),
+        round_decimal_to_double(F.coalesce(F.sum("gross_sum"), _zero())).alias("total_gross_revenue"),
+        round_decimal_to_double(F.coalesce(F.sum("net_sum"), _zero())).alias("total_net_revenue"),
         _mean("price_sum", "price_n", 2).alias("avg_unit_price"),
         _mean("discount_sum", "discount_n", 4).alias("avg_discount_pct"),
         F.min("first_date").alias("first_sale_date"),
@@ -110,7 +112,7 @@ def aggregate_inventory(inventory: DataFrame) -> DataFrame:
         F.sum(exact("stock_on_hand")).cast("double").alias("total_stock_on_hand"),
         F.sum(exact("reserved_stock")).cast("double").alias("total_reserved_stock"),
         F.sum(exact("available_stock")).cast("double").alias("total_available_stock"),
-        round_decimal_to_double(F.coalesce(F.sum(exact("stock_value_usd")), _ZERO))
+        round_decimal_to_double(F.coalesce(F.sum(exact("stock_value_usd")), _zero()))
         .alias("total_stock_value_usd"),
         F.collect_set("warehouse").alias("_sites"),
         F.bool_or("below_reorder").alias("any_below_reorder"),

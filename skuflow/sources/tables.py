@@ -54,9 +54,34 @@ def require_columns(df: DataFrame, names, what: str) -> DataFrame:
     return df
 
 
+# Columns that identify a landed row; used to spread narrow scans deterministically.
+ROW_KEYS = {
+    PAGES_TABLE: ("page_id",),
+    SALES_TABLE: SALES_POSITION,
+    STOCK_TABLE: STOCK_POSITION,
+    LOOKUPS_TABLE: ("request_id",),
+    RUN_LOG_TABLE: ("run_timestamp",),
+}
+
+
+def spread_narrow_scan(df: DataFrame, keys) -> DataFrame:
+    """Hash-spread a scan that yields fewer partitions than the cluster has task slots.
+
+    A landed file written as one row group is read by one task, so every per-row parser
+    after it would run on one core. Large inputs already scan in many splits and are left
+    alone, so this adds no shuffle at scale. Hashing on the row's own key keeps the
+    placement deterministic when a task is retried.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if keys and df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots, *keys)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One landed Parquet table of a data folder."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread_narrow_scan(df, ROW_KEYS.get(name, ()))
 
 
 @dataclass(frozen=True)
