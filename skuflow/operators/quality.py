@@ -163,3 +163,28 @@ def run_log_daily(run_log: DataFrame) -> DataFrame:
         )
         .orderBy("run_date")
     )
+
+
+def resent_transactions(kept_rows: DataFrame) -> DataFrame:
+    """Transaction ids carried by more than one sales row after returns are dropped.
+
+    Audits keep-first deduplication: how many rows and export files share the id, how
+    many distinct unit counts they disagree on, and which row was kept. `kept_rows` are
+    typed sales rows with their (source_file, sheet_row) position; null ids are skipped.
+    """
+    return (
+        kept_rows.where(F.col("transaction_id").isNotNull())
+        .groupBy("transaction_id")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("source_file").alias("export_files"),
+            F.count_distinct("units_sold").alias("unit_versions"),
+            F.min(F.struct("source_file", "sheet_row")).alias("_first"),
+        )
+        .where(F.col("rows") > 1)
+        .select(
+            "transaction_id", "rows", "export_files", "unit_versions",
+            F.col("_first.source_file").alias("kept_source_file"),
+            F.col("_first.sheet_row").alias("kept_sheet_row"),
+        )
+    )

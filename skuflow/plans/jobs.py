@@ -449,6 +449,12 @@ def reorder_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reorder_alerts(_inventory(spark, data_dir))
 
 
+def resent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction ids on several kept sales rows, and which row keep-first chose."""
+    kept = cleaning.drop_returns(_typed_sales(spark, data_dir))
+    return quality.resent_transactions(kept)
+
+
 def run_log_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, failures and latest outcome per day of the run log."""
     return quality.run_log_daily(read_table(spark, data_dir, tables.RUN_LOG_TABLE))

@@ -500,6 +500,15 @@ SELECT 'sales', (SELECT count(*) FROM sales_sheet_rows), (SELECT count(*) FROM s
 UNION ALL
 SELECT 'inventory', (SELECT count(*) FROM stock_counts), (SELECT count(*) FROM inventory_clean), 0""")
 
+RESENT_TRANSACTIONS_SQL = "WITH " + SALES_CTE + """
+SELECT transaction_id, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT source_file) AS BIGINT) AS export_files,
+       CAST(count(DISTINCT units_sold) AS BIGINT) AS unit_versions,
+       arg_min(source_file, (source_file, sheet_row)) AS kept_source_file,
+       arg_min(sheet_row, (source_file, sheet_row)) AS kept_sheet_row
+FROM sales_kept WHERE transaction_id IS NOT NULL
+GROUP BY transaction_id HAVING count(*) > 1"""
+
 # Query name -> reference statement.
 REFERENCE_SQL = {
     "scan_rpc_responses": SCAN_RPC_RESPONSES_SQL,
@@ -561,4 +570,5 @@ REFERENCE_SQL = {
     "clean_and_merge": CLEAN_AND_MERGE_SQL,
     "dataset_row_counts": DATASET_ROW_COUNTS_SQL,
     "cleaning_report": CLEANING_REPORT_SQL,
+    "resent_transactions": RESENT_TRANSACTIONS_SQL,
 }
