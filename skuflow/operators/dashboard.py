@@ -2,8 +2,10 @@
 
 Charts aggregate first (hash aggregates with partial aggregation), then sort the small
 result. Ranks are numbered without a single-partition window: the sorted result is range
-partitioned, each partition is counted, and the running offsets come from a table with one
-row per partition (bounded by the partition count), broadcast back.
+partitioned and checkpointed to the shared checkpoint folder (so the input is computed
+once and the row ids are fixed even if an executor is lost), each partition is counted,
+and the running offsets come from a table with one row per partition (bounded by the
+partition count), broadcast back.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ def with_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> Dat
         "_part": F.spark_partition_id(),
         "_mono": F.monotonically_increasing_id(),
     }).withColumn("_idx", F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33))
+    tagged = tagged.checkpoint(eager=True)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
