@@ -4,6 +4,7 @@ scans, and no unbounded single-partition window."""
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -40,6 +41,8 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 def test_rank_has_no_unbounded_single_partition_window(spark, data_root):
     plan = _executed(jobs.revenue_by_category(spark, os.path.join(data_root, "sf0.001")))
     windows = [line for line in plan.splitlines() if "Window [" in line and "WindowGroupLimit" not in line]
-    unpartitioned = [line for line in windows if "], [], [" in line]
+    # A window spec without partition keys starts with its ordering.
+    specs = [re.search(r"windowspecdefinition\(([^,]+),", line).group(1) for line in windows]
+    unpartitioned = [line for line, first in zip(windows, specs) if " ASC " in first + " " or " DESC " in first + " "]
     # The only window without a partition spec runs over one row per partition (offsets).
     assert len(unpartitioned) == 1 and "_part" in unpartitioned[0]
