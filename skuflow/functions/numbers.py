@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skuflow.functions.text import col_of
+from skuflow.functions.text import col_of, strip_unicode
 
 # Precision used for exact sums: 28 integer and 10 fractional digits.
 SUM_PRECISION = 38
@@ -32,7 +32,7 @@ def parse_dirty_number(c: Column | str) -> Column:
 
 def parse_number(c: Column | str) -> Column:
     """Strict decimal text (sign, digits, point, exponent, edge white space) as a finite double."""
-    text = F.regexp_replace(col_of(c), r"(?U)^\s+|\s+$", "")
+    text = strip_unicode(c)
     value = text.try_cast("double")
     finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
     return F.when(text.rlike(_PLAIN_NUMBER) & finite, value)

@@ -15,9 +15,14 @@ MISSING_VALUE_TOKENS = (
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-# Unicode white space (no-break space included). (?U) makes Java's \s follow the Unicode
-# White_Space property, like Python's str.strip().
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters (tab to carriage return, space, next line, no-break
+# space, ogham space mark, en quad to hair space, line and paragraph separators, narrow
+# no-break space, medium mathematical space, ideographic space).
+UNICODE_WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Texts that count as an active product, compared after lowercasing, without trimming.
 ACTIVE_FLAG_TEXTS = ("true", "1", "yes")
@@ -39,8 +44,8 @@ def null_missing_tokens(c: Column | str) -> Column:
 
 
 def strip_unicode(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space (no regular expression needed)."""
+    return F.btrim(col_of(c), F.lit(UNICODE_WHITE_SPACE))
 
 
 def normalise_code(c: Column | str) -> Column:

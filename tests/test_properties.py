@@ -84,3 +84,13 @@ def test_results_ignore_partitioning(spark, data_root):
     one = sorted(map(tuple, unified(1).collect()), key=repr)
     many = sorted(map(tuple, unified(13).collect()), key=repr)
     assert one == many
+
+
+@SETTINGS
+@given(st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=1, max_size=40))
+def test_plain_double_text_round_trips_any_double(spark, values):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")
+    texts = [r[1] for r in df.select("i", fx.plain_double_text(F.col("v"))).orderBy("i").collect()]
+    for v, t in zip(values, texts):
+        assert "e" not in t.lower()
+        assert float(t) == v
