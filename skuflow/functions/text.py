@@ -32,14 +32,25 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The token list as a SQL IN list; none of the tokens holds a quote or a backslash.
+_TOKEN_SQL = ", ".join(f"'{t}'" for t in MISSING_VALUE_TOKENS)
+
+
 def is_missing_token(c: Column | str) -> Column:
-    """True when the whole cell equals a missing-value token (exact, case and spaces count)."""
-    return col_of(c).isin(*MISSING_VALUE_TOKENS)
+    """True when the whole cell equals a missing-value token (exact, case and spaces count).
+
+    For a column name the test is built as one SQL expression, which costs one call into
+    the JVM instead of one per token; Spark evaluates it as a hash-set lookup either way.
+    """
+    if isinstance(c, str):
+        return F.expr(f"`{c}` IN ({_TOKEN_SQL})")
+    return c.isin(*MISSING_VALUE_TOKENS)
 
 
 def null_missing_tokens(c: Column | str) -> Column:
     """Null a cell whose whole text is a missing-value token; keep everything else."""
-    c = col_of(c)
+    if isinstance(c, str):
+        return F.expr(f"CASE WHEN `{c}` IN ({_TOKEN_SQL}) THEN NULL ELSE `{c}` END")
     return F.when(~is_missing_token(c) | c.isNull(), c)
 
 

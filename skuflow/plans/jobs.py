@@ -197,27 +197,42 @@ def _raw(spark: SparkSession, data_dir: str) -> tables.RawSources:
     return tables.load_sources(spark, data_dir)
 
 
+def _catalog_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    objects = scan_rpc_responses(spark, data_dir)
+    return tables.require_columns(objects, tables.CATALOG_POSITION + tables.CATALOG_FIELDS, "catalog")
+
+
+def _sales_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    sales = read_table(spark, data_dir, tables.SALES_TABLE)
+    return tables.require_columns(sales, tables.SALES_POSITION + SALES_CELLS, "sales")
+
+
+def _stock_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    stock = read_table(spark, data_dir, tables.STOCK_TABLE)
+    return tables.require_columns(stock, tables.STOCK_POSITION + STOCK_CELLS, "inventory")
+
+
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean catalog: one row per canonical product code."""
-    return cleaning.clean_catalog(_raw(spark, data_dir).catalog)
+    return cleaning.clean_catalog(_catalog_objects(spark, data_dir))
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean sales: one row per transaction id."""
-    return cleaning.clean_sales(_raw(spark, data_dir).sales)
+    return cleaning.clean_sales(_sales_raw(spark, data_dir))
 
 
 def clean_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean stock rows, one per count row."""
-    return cleaning.clean_inventory(_raw(spark, data_dir).inventory)
+    return cleaning.clean_inventory(_stock_raw(spark, data_dir))
 
 
 def _sales_with_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_sales(_raw(spark, data_dir).sales, keep_position=True)
+    return cleaning.clean_sales(_sales_raw(spark, data_dir), keep_position=True)
 
 
 def _inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_inventory(_raw(spark, data_dir).inventory)
+    return cleaning.clean_inventory(_stock_raw(spark, data_dir))
 
 
 # --- rollups ---------------------------------------------------------------------------
@@ -288,26 +303,25 @@ def outputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def merge_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unified products: one row per catalog product with rollups and KPIs."""
-    return outputs(spark, data_dir)["unified_products"]
+    return product_ops.merge_all(
+        clean_catalog(spark, data_dir), _sales_with_position(spark, data_dir), _inventory(spark, data_dir)
+    )
 
 
 def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean sale with catalog attributes (orphans kept)."""
-    return outputs(spark, data_dir)["unified_transactions"]
+    return product_ops.enrich_transactions(clean_sales(spark, data_dir), clean_catalog(spark, data_dir))
 
 
 def join_catalog_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog products with their sales rollup."""
-    raw = _raw(spark, data_dir)
-    catalog = cleaning.clean_catalog(raw.catalog)
-    sales = rollups.aggregate_sales(cleaning.clean_sales(raw.sales, keep_position=True))
-    return product_ops.join_catalog_sales(catalog, sales)
+    sales = rollups.aggregate_sales(_sales_with_position(spark, data_dir))
+    return product_ops.join_catalog_sales(clean_catalog(spark, data_dir), sales)
 
 
 def join_catalog_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog products with their sales and inventory rollups."""
-    raw = _raw(spark, data_dir)
-    inventory = rollups.aggregate_inventory(cleaning.clean_inventory(raw.inventory))
+    inventory = rollups.aggregate_inventory(_inventory(spark, data_dir))
     return product_ops.join_catalog_inventory(join_catalog_sales(spark, data_dir), inventory)
 
 
@@ -434,14 +448,12 @@ def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean sales whose code is not in the catalog, per code."""
-    raw = _raw(spark, data_dir)
-    return quality.orphan_sales(cleaning.clean_sales(raw.sales), cleaning.clean_catalog(raw.catalog))
+    return quality.orphan_sales(clean_sales(spark, data_dir), clean_catalog(spark, data_dir))
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog-product plus orphan revenue against total transaction revenue."""
-    raw = _raw(spark, data_dir)
-    return quality.revenue_reconciliation(cleaning.clean_sales(raw.sales), cleaning.clean_catalog(raw.catalog))
+    return quality.revenue_reconciliation(clean_sales(spark, data_dir), clean_catalog(spark, data_dir))
 
 
 def reorder_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
