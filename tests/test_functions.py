@@ -98,3 +98,14 @@ def test_utc_date_ignores_session_zone(spark):
         assert df.select(fx.utc_date("t")).first()[0] == dt.date(2025, 1, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_parse_date_ignores_session_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("America/New_York", "Asia/Kolkata", "Pacific/Kiritimati"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = _apply(spark, fx.parse_date, ["2024-03-10", "2024-03-10 02:30:00", "2024-12-31 23:59:59"])
+            assert got == [dt.date(2024, 3, 10), dt.date(2024, 3, 10), dt.date(2024, 12, 31)], zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
