@@ -1,4 +1,4 @@
-"""Independent DuckDB statements of what the batch jobs return.
+"""Independent DuckDB statements of what the batch jobs return, used to test them.
 
 Each ``*_SQL`` constant is a standalone DuckDB query over the landed tables registered as
 views under their table names (``catalog_pages``, ``sales_sheet_rows``, ``stock_counts``,
@@ -509,8 +509,8 @@ SELECT transaction_id, CAST(count(*) AS BIGINT) AS rows,
 FROM sales_kept WHERE transaction_id IS NOT NULL
 GROUP BY transaction_id HAVING count(*) > 1"""
 
-# Query name -> reference statement.
-REFERENCE_SQL = {
+# Query name -> DuckDB statement of its result.
+DUCKDB_SQL = {
     "scan_rpc_responses": SCAN_RPC_RESPONSES_SQL,
     "extract_all": EXTRACT_ALL_SQL,
     "missing_value_tokens": MISSING_VALUE_TOKENS_SQL,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from skuflow.plans import jobs
-from skuflow.plans.reference_sql import (
+from skuflow.plans.duckdb_sql import (
     INVENTORY_HEALTH_SQL,
     MONTHLY_REVENUE_SQL,
     REVENUE_BY_CATEGORY_SQL,
