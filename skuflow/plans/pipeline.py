@@ -48,7 +48,11 @@ def output_row_counts(outputs: dict[str, DataFrame]) -> DataFrame:
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        root = spark.sparkContext.getCheckpointDir()
+    except (AttributeError, NotImplementedError):
+        root = None
+    root = root or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for staged tables")
     return root.rstrip("/")

@@ -72,10 +72,15 @@ def spread_narrow_scan(df: DataFrame, keys) -> DataFrame:
     alone, so this adds no shuffle at scale. Hashing on the row's own key keeps the
     placement deterministic when a task is retried.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if keys and df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots, *keys)
-    return df
+    if not keys:
+        return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError):
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(slots, *keys) if partitions < slots else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
