@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skuflow.operators import cleaning, products
 from skuflow.operators.quality import row_counts
+from skuflow.plans.concurrent import run_all
 from skuflow.sources.tables import RawSources
 
 OUTPUT_NAMES = ("catalog", "sales_clean", "inventory_clean", "unified_products", "unified_transactions")
@@ -75,22 +76,30 @@ def stage_outputs(
 ) -> dict[str, DataFrame]:
     """Build the five outputs, writing each once under `folder`, and return readers of them.
 
-    The three clean tables are staged first and the two merged tables are built from the
-    staged files, so no source is parsed twice.
+    The three clean tables are staged first (concurrently) and the two merged tables are
+    built from the staged files (concurrently), so no source is parsed twice.
     """
-    catalog = write_and_read(spark, cleaning.clean_catalog(raw.catalog), f"{folder}/catalog")
-    sales_with_position = write_and_read(
-        spark, cleaning.clean_sales(raw.sales, keep_position=True), f"{folder}/sales_clean"
-    )
-    inventory = write_and_read(spark, cleaning.clean_inventory(raw.inventory), f"{folder}/inventory_clean")
+    clean = run_all({
+        "catalog": lambda: write_and_read(spark, cleaning.clean_catalog(raw.catalog), f"{folder}/catalog"),
+        "sales": lambda: write_and_read(
+            spark, cleaning.clean_sales(raw.sales, keep_position=True), f"{folder}/sales_clean"
+        ),
+        "inventory": lambda: write_and_read(
+            spark, cleaning.clean_inventory(raw.inventory), f"{folder}/inventory_clean"
+        ),
+    })
+    catalog, sales_with_position, inventory = clean["catalog"], clean["sales"], clean["inventory"]
     sales_clean = sales_with_position.select(*cleaning.SALES_COLUMNS)
-    unified = write_and_read(
-        spark, products.merge_all(catalog, sales_with_position, inventory), f"{folder}/unified_products"
-    )
-    transactions = write_and_read(
-        spark, products.enrich_transactions(sales_clean, catalog, salt_buckets),
-        f"{folder}/unified_transactions",
-    )
+    merged = run_all({
+        "unified": lambda: write_and_read(
+            spark, products.merge_all(catalog, sales_with_position, inventory), f"{folder}/unified_products"
+        ),
+        "transactions": lambda: write_and_read(
+            spark, products.enrich_transactions(sales_clean, catalog, salt_buckets),
+            f"{folder}/unified_transactions",
+        ),
+    })
+    unified, transactions = merged["unified"], merged["transactions"]
     return {
         "catalog": catalog,
         "sales_clean": sales_clean,
