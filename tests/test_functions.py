@@ -84,7 +84,8 @@ def test_calendar_columns(spark):
 def test_plain_double_text_round_trips(spark):
     values = [0.0, 1.0, 31.0, 2317.32, 1e7, 12345678.9, -12345678.91, 1.5e-4, 1e-5, -2.5e-10, 1.2345e16,
               0.001, 5e-324, 1.7976931348623157e308]
-    texts = _apply(spark, fx.plain_double_text, values, "double")
+    texts = _apply(spark, fx.plain_double_text, values + [None], "double")
+    assert texts[-1] is None
     for v, t in zip(values, texts):
         assert "E" not in t and "e" not in t
         assert float(t) == v
