@@ -6,7 +6,8 @@ combines them: a document is clean only if every sentence is. Training fits the
 so that these document scores match the labels, which also shows where the offence lies.
 
 A word's weight adds up what was learned about the word and its beginnings, so that unseen
-forms of a word count too. Training takes a sample of about `sample` labelled documents;
+forms of a word count too. Only words and beginnings that toxic documents hold more often than
+chance explains are learned about. Training takes a sample of about `sample` labelled documents;
 scoring covers every sentence of every document.
 
 Defined results for odd input: a null or blank text is one empty sentence; without any
@@ -36,9 +37,11 @@ OFFENDING = 0.5
 FEATURES = 1 << 18
 #: Lengths of a word's beginnings, in bytes.
 BEGINNINGS = range(3, 9)
+#: Log-likelihood ratio from which a feature is more than a coincidence.
+SURPRISE = 16.0
 ROUNDS = 100
 STEP = 0.1
-SHRINKAGE = 1e-6
+SHRINKAGE = 1e-4
 REMEMBERED_WORDS = 500_000
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
@@ -93,6 +96,25 @@ class SentenceModel:
         return 1 - exp(-clean), offending
 
 
+def telling_features(doc: np.ndarray, word: np.ndarray, owner: np.ndarray, feature: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Which features are found in toxic documents more often than chance explains.
+
+    `doc` and `word` say which words occur where, `owner` and `feature` which features a word has.
+    """
+    doc, word = np.divmod(np.unique(doc * (owner.max(initial=0) + 1) + word), owner.max(initial=0) + 1)
+    sizes = np.bincount(owner, minlength=owner.max(initial=0) + 1)
+    starts = np.cumsum(sizes) - sizes
+    many = sizes[word]
+    place = np.repeat(starts[word] - np.cumsum(many) + many, many) + np.arange(many.sum())
+    found = np.unique(np.repeat(doc, many) * FEATURES + feature[place])
+    doc, feature = np.divmod(found, FEATURES)
+    docs, toxic = np.bincount(feature, minlength=FEATURES), np.bincount(feature, labels[doc], FEATURES)
+    share, own = labels.mean(), toxic / np.maximum(docs, 1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        surprise = toxic * np.log(own / share) + np.nan_to_num((docs - toxic) * np.log((1 - own) / (1 - share)))
+    return (own > share) & (2 * surprise > SURPRISE)
+
+
 def fit(texts: Iterable[str | None], toxic: Iterable[int]) -> SentenceModel:
     """Fit word weights so that noisy-or over sentences gives the documents' labels."""
     labels = np.array(list(toxic), float)
@@ -109,6 +131,10 @@ def fit(texts: Iterable[str | None], toxic: Iterable[int]) -> SentenceModel:
     features = [word_features(word) for word in numbers]
     owner = np.repeat(np.arange(len(features)), [len(f) for f in features])
     feature = np.array([f for each in features for f in each], int)
+    telling = telling_features(doc_of[sentence_of], word_of, owner, feature, labels)
+    owner, feature = owner[telling[feature]], feature[telling[feature]]
+    used = np.isin(word_of, owner)
+    sentence_of, word_of = sentence_of[used], word_of[used]
 
     share = min(max(labels.mean(), 1e-3), 0.5)
     weights = np.zeros(FEATURES + 1)  # the last is the base
