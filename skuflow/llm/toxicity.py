@@ -18,7 +18,8 @@ empty table; input columns named like an added column are replaced.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from math import exp, log1p
 from zlib import crc32
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 
 from skuflow.llm.tables import unit_hash, without
 
-SAMPLE = 8_000
+SAMPLE = 5_000
 THRESHOLD = 0.3
 #: Sentences above this probability are named as offending.
 OFFENDING = 0.5
@@ -101,8 +102,9 @@ def telling_features(doc: np.ndarray, word: np.ndarray, owner: np.ndarray, featu
 
     `doc` and `word` say which words occur where, `owner` and `feature` which features a word has.
     """
-    doc, word = np.divmod(np.unique(doc * (owner.max(initial=0) + 1) + word), owner.max(initial=0) + 1)
-    sizes = np.bincount(owner, minlength=owner.max(initial=0) + 1)
+    words = int(max(owner.max(initial=0), word.max(initial=0))) + 1
+    doc, word = np.divmod(np.unique(doc.astype(np.int64) * words + word), words)
+    sizes = np.bincount(owner, minlength=words)
     starts = np.cumsum(sizes) - sizes
     many = sizes[word]
     place = np.repeat(starts[word] - np.cumsum(many) + many, many) + np.arange(many.sum())
@@ -121,16 +123,19 @@ def fit(texts: Iterable[str | None], toxic: Iterable[int]) -> SentenceModel:
     if not len(labels):
         return SentenceModel([0.0] * FEATURES, -30.0)
     numbers: dict[str, int] = {}
-    sentence_of, word_of, doc_of = [], [], []
+    sentence_of, word_of, doc_of = array("i"), array("i"), array("i")
     for doc, text in enumerate(texts):
         for _, _, words in sentences(text):
             word_of.extend(numbers.setdefault(word, len(numbers)) for word in words)
             sentence_of.extend([len(doc_of)] * len(words))
             doc_of.append(doc)
-    sentence_of, word_of, doc_of = np.array(sentence_of, int), np.array(word_of, int), np.array(doc_of, int)
-    features = [word_features(word) for word in numbers]
-    owner = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    feature = np.array([f for each in features for f in each], int)
+    sentence_of, word_of, doc_of = (np.frombuffer(x, "i") for x in (sentence_of, word_of, doc_of))
+    owner, feature = array("i"), array("i")
+    for word, number in numbers.items():
+        found = word_features(word)
+        feature.extend(found)
+        owner.extend([number] * len(found))
+    owner, feature = np.frombuffer(owner, "i"), np.frombuffer(feature, "i")
     telling = telling_features(doc_of[sentence_of], word_of, owner, feature, labels)
     owner, feature = owner[telling[feature]], feature[telling[feature]]
     used = np.isin(word_of, owner)
@@ -141,12 +146,12 @@ def fit(texts: Iterable[str | None], toxic: Iterable[int]) -> SentenceModel:
     weights[-1] = np.log(share * len(labels) / len(doc_of))
     slope, spread = np.zeros_like(weights), np.zeros_like(weights)
     for turn in range(1, ROUNDS + 1):
-        of_word = np.bincount(owner, weights[feature], len(features))
+        of_word = np.bincount(owner, weights[feature], len(numbers))
         logit = np.clip(weights[-1] + np.bincount(sentence_of, of_word[word_of], len(doc_of)), -30, 30)
         clean = np.bincount(doc_of, np.logaddexp(0, logit), len(labels))
         pull = (1 - labels) - labels / np.expm1(np.maximum(clean, 1e-9))
         by_sentence = pull[doc_of] / (1 + np.exp(-logit)) / len(labels)
-        by_word = np.bincount(word_of, by_sentence[sentence_of], len(features))
+        by_word = np.bincount(word_of, by_sentence[sentence_of], len(numbers))
         gradient = np.append(np.bincount(feature, by_word[owner], FEATURES), by_sentence.sum()) + SHRINKAGE * weights
         slope, spread = 0.9 * slope + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
         weights -= STEP * (slope / (1 - 0.9**turn)) / (np.sqrt(spread / (1 - 0.99**turn)) + 1e-8)
@@ -160,9 +165,16 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> SentenceM
     """
     known = labels.where(F.col("toxic").isNotNull()).select("doc_id", "toxic")
     chosen = known.where(unit_hash("doc_id", seed=8) < F.lit(sample / max(known.count(), 1)))
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "toxic", "text").toPandas()
-    rows = rows.sort_values(["doc_id", "toxic"])
-    return fit(rows["text"], rows["toxic"])
+    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "toxic", "text")
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sampled = pd.concat(list(batches) or [pd.DataFrame(columns=["doc_id", "toxic", "text"])]).sort_values(["doc_id", "toxic"])
+        model = fit(sampled["text"], sampled["toxic"])
+        yield pd.DataFrame({"base": [model.base], "weights": [model.weights]})
+
+    # The sample is small, whatever the corpus, so one task holds it and the driver need not.
+    learned = rows.repartition(1).mapInPandas(learn, "base double, weights array<double>").first()
+    return SentenceModel(list(learned["weights"]), learned["base"])
 
 
 def score_documents(docs: DataFrame, model: SentenceModel, threshold: float = THRESHOLD) -> DataFrame:
