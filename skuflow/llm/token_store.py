@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from skuflow.llm.tables import unit_hash
+from skuflow.llm.tables import broadcast_if_small, unit_hash
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
@@ -46,6 +46,9 @@ LEVEL = 3
 #: Different words whose ids a worker remembers.
 REMEMBERED_WORDS = 700_000
 
+#: Memory that the start of a block takes, about.
+START_ROW_BYTES = 64
+
 BLOCK_SCHEMA = (
     "part int, block int, first_id long, last_id long, dictionary string, "
     "doc_ids array<long>, offsets array<long>, counts array<long>, frames binary"
@@ -164,13 +167,13 @@ def write_store(docs: DataFrame, path: str, tokenizer: str | None = None, end_id
         compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(dictionary))
         number = 0
         for batch in batches:
+            encoded = encoder(tokenizer).encode_all(batch["text"], end_id)
             for at in range(0, len(batch), BLOCK_DOCS):
-                rows = batch.iloc[at : at + BLOCK_DOCS]
-                raw = encoder(tokenizer).encode_all(rows["text"], end_id)
+                raw = encoded[at : at + BLOCK_DOCS]
                 frames = [compressor.compress(ids) for ids in raw]
-                ids = rows["doc_id"].tolist()
+                ids = batch["doc_id"].iloc[at : at + BLOCK_DOCS].tolist()
                 yield pd.DataFrame([{
-                    "part": rows["part"].iloc[0], "block": number, "first_id": ids[0], "last_id": ids[-1],
+                    "part": batch["part"].iloc[0], "block": number, "first_id": ids[0], "last_id": ids[-1],
                     "dictionary": digest, "doc_ids": ids, "offsets": np.cumsum([0, *map(len, frames)]),
                     "counts": [len(x) // 4 for x in raw], "frames": b"".join(frames),
                 }])
@@ -196,7 +199,7 @@ def read_blocks(spark: SparkSession, path: str) -> tuple[DataFrame, bytes]:
         "part", "block", (F.coalesce("parts_before", F.lit(0)) + F.coalesce("blocks_before", F.lit(0))).alias("start")
     )
     dictionary = bytes(spark.read.parquet(f"{path}/dictionary").first()["dictionary"])
-    return blocks.join(starts, ["part", "block"]), dictionary
+    return blocks.join(broadcast_if_small(starts, START_ROW_BYTES), ["part", "block"]), dictionary
 
 
 def _decoder(dictionary: bytes) -> zstandard.ZstdDecompressor:
