@@ -3,7 +3,6 @@
 from skuflow.functions.dates import calendar_columns, parse_date, quarter_label, utc_date, year_month
 from skuflow.functions.numbers import (
     exact,
-    exact_sum,
     money_total,
     parse_dirty_number,
     parse_number,
@@ -29,7 +28,6 @@ __all__ = [
     "MISSING_VALUE_TOKENS",
     "calendar_columns",
     "exact",
-    "exact_sum",
     "fill_label",
     "is_missing_token",
     "money_total",

@@ -14,6 +14,8 @@ from skuflow.functions.text import col_of, strip_unicode
 # Precision used for exact sums: 28 integer and 10 fractional digits.
 SUM_PRECISION = 38
 SUM_SCALE = 10
+#: Doubles from this size on are summed as doubles: billions of smaller ones still fit the decimal.
+EXACT_BELOW = 1e18
 
 _DIRTY_KEEP = r"[^0-9.\-]"
 _PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -53,13 +55,22 @@ def round_half_even(c: Column | str, places: int = 2) -> Column:
 
 
 def exact(c: Column | str) -> Column:
-    """A double as an exact decimal, so sums are independent of evaluation order."""
-    return col_of(c).cast(f"decimal({SUM_PRECISION},{SUM_SCALE})")
+    """A double as an exact decimal, so sums are independent of evaluation order.
+
+    Null from `EXACT_BELOW` on; :func:`beyond_exact` has those values.
+    """
+    return F.when(F.abs(col_of(c)) < EXACT_BELOW, col_of(c)).cast(f"decimal({SUM_PRECISION},{SUM_SCALE})")
+
+
+def beyond_exact(c: Column | str) -> Column:
+    """A double too large for exact sums; null for any other."""
+    return F.when(F.abs(col_of(c)) >= EXACT_BELOW, col_of(c))
 
 
-def exact_sum(c: Column | str) -> Column:
-    """Decimal sum of non-null values; null when there are none."""
-    return F.sum(exact(c))
+def rounded_total(exact_part: Column, beyond: Column, places: int | None = 2) -> Column:
+    """A total from its exact sum, rounded half to even, and the sum of what was too large for it."""
+    near = exact_part.cast("double") if places is None else round_decimal_to_double(exact_part, places)
+    return F.when(beyond.isNull(), near).otherwise(F.coalesce(near, F.lit(0.0)) + beyond)
 
 
 def round_decimal_to_double(c: Column, places: int = 2) -> Column:
@@ -69,10 +80,10 @@ def round_decimal_to_double(c: Column, places: int = 2) -> Column:
 
 def money_total(c: Column | str, places: int = 2, zero_when_empty: bool = True) -> Column:
     """Exact sum of non-null values rounded half to even; 0 (or null) when none."""
-    total = exact_sum(c)
+    total = F.sum(exact(c))
     if zero_when_empty:
         total = F.coalesce(total, F.lit(0).cast(f"decimal({SUM_PRECISION},{SUM_SCALE})"))
-    return round_decimal_to_double(total, places)
+    return rounded_total(total, F.sum(beyond_exact(c)), places)
 
 
 def safe_divide(num: Column, den: Column) -> Column:

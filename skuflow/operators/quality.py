@@ -174,11 +174,13 @@ def resent_transactions(kept_rows: DataFrame) -> DataFrame:
     """
     return (
         kept_rows.where(F.col("transaction_id").isNotNull())
+        .groupBy("transaction_id", "source_file", "units_sold")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("sheet_row").alias("sheet_row"))
         .groupBy("transaction_id")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("source_file").alias("export_files"),
-            F.count_distinct("units_sold").alias("unit_versions"),
+            F.sum("_n").alias("rows"),
+            F.size(F.collect_set("source_file")).cast("long").alias("export_files"),
+            F.size(F.collect_set("units_sold")).cast("long").alias("unit_versions"),
             F.min(F.struct("source_file", "sheet_row")).alias("_first"),
         )
         .where(F.col("rows") > 1)

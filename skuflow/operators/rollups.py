@@ -1,19 +1,19 @@
 """Per-product rollups of clean sales and clean stock rows.
 
 Sales roll up in two levels: first per (product, region), which also yields the region
-list and the top region, then per product over those small partials. Both levels are
-hash aggregates with map-side partial aggregation, so a product holding a third of all
-sales rows is combined inside each map task before the shuffle. Money and quantities are
+list and the top region, then per product over those small partials. Rows are combined
+inside each map task before the shuffle, so a product holding a third of all sales rows
+does not burden one task. Money and quantities are
 summed as decimals, so totals do not depend on how partitions are combined.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skuflow.functions import exact, round_decimal_to_double, round_half_even
-from skuflow.functions.numbers import SUM_PRECISION, SUM_SCALE
+from skuflow.functions import exact, round_half_even
+from skuflow.functions.numbers import SUM_PRECISION, SUM_SCALE, beyond_exact, rounded_total
 
 SALES_MEASURES = (
     "total_transactions", "total_units_sold", "total_gross_revenue", "total_net_revenue",
@@ -31,6 +31,22 @@ def _zero():
     return F.lit(0).cast(f"decimal({SUM_PRECISION},{SUM_SCALE})")
 
 
+#: Sums kept for each (product, region): name and column.
+SUMS = {
+    "units": "units_sold", "gross": "gross_revenue", "net": "net_revenue", "price": "unit_price", "discount": "discount_pct",
+}
+
+
+def _total(value: str, places: int | None) -> Column:
+    """Total of a column of rows: 0 when all values are null."""
+    return rounded_total(F.coalesce(F.sum(exact(value)), _zero()), F.sum(beyond_exact(value)), places)
+
+
+def _merged_total(name: str, places: int | None = None) -> Column:
+    """Total of a measure over partials."""
+    return rounded_total(F.coalesce(F.sum(f"{name}_sum"), _zero()), F.sum(f"{name}_beyond"), places)
+
+
 def sales_region_partials(sales: DataFrame) -> DataFrame:
     """Mergeable sales partials per (product_code, region).
 
@@ -40,12 +56,9 @@ def sales_region_partials(sales: DataFrame) -> DataFrame:
     """
     return sales.groupBy("product_code", "region").agg(
         F.count("transaction_id").alias("n_transactions"),
-        F.sum(exact("units_sold")).alias("units_sum"),
-        F.sum(exact("gross_revenue")).alias("gross_sum"),
-        F.sum(exact("net_revenue")).alias("net_sum"),
-        F.sum(exact("unit_price")).alias("price_sum"),
+        *[F.sum(exact(column)).alias(f"{name}_sum") for name, column in SUMS.items()],
+        *[F.sum(beyond_exact(column)).alias(f"{name}_beyond") for name, column in SUMS.items()],
         F.count("unit_price").alias("price_n"),
-        F.sum(exact("discount_pct")).alias("discount_sum"),
         F.count("discount_pct").alias("discount_n"),
         F.min("sale_date").alias("first_date"),
         F.max("sale_date").alias("last_date"),
@@ -58,12 +71,8 @@ def merge_region_partials(partials: DataFrame) -> DataFrame:
     """Merge partials of the same (product_code, region) coming from different row sets."""
     return partials.groupBy("product_code", "region").agg(
         F.sum("n_transactions").alias("n_transactions"),
-        F.sum("units_sum").alias("units_sum"),
-        F.sum("gross_sum").alias("gross_sum"),
-        F.sum("net_sum").alias("net_sum"),
-        F.sum("price_sum").alias("price_sum"),
+        *[F.sum(f"{name}_{part}").alias(f"{name}_{part}") for part in ("sum", "beyond") for name in SUMS],
         F.sum("price_n").alias("price_n"),
-        F.sum("discount_sum").alias("discount_sum"),
         F.sum("discount_n").alias("discount_n"),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
@@ -72,8 +81,9 @@ def merge_region_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def _mean(sum_col: str, n_col: str, places: int):
-    mean = F.try_divide(F.sum(sum_col).cast("double"), F.when(F.sum(n_col) > 0, F.sum(n_col)))
+def _mean(name: str, places: int) -> Column:
+    count = F.sum(f"{name}_n")
+    mean = F.try_divide(_merged_total(name), F.when(count > 0, count))
     return round_half_even(mean, places)
 
 
@@ -81,11 +91,11 @@ def finish_sales_rollup(partials: DataFrame) -> DataFrame:
     """One row per product from (product_code, region) partials."""
     return partials.groupBy("product_code").agg(
         F.sum("n_transactions").cast("bigint").alias("total_transactions"),
-        F.coalesce(F.sum("units_sum"), _zero()).cast("double").alias("total_units_sold"),
-        round_decimal_to_double(F.coalesce(F.sum("gross_sum"), _zero())).alias("total_gross_revenue"),
-        round_decimal_to_double(F.coalesce(F.sum("net_sum"), _zero())).alias("total_net_revenue"),
-        _mean("price_sum", "price_n", 2).alias("avg_unit_price"),
-        _mean("discount_sum", "discount_n", 4).alias("avg_discount_pct"),
+        _merged_total("units").alias("total_units_sold"),
+        _merged_total("gross", 2).alias("total_gross_revenue"),
+        _merged_total("net", 2).alias("total_net_revenue"),
+        _mean("price", 2).alias("avg_unit_price"),
+        _mean("discount", 4).alias("avg_discount_pct"),
         F.min("first_date").alias("first_sale_date"),
         F.max("last_date").alias("last_sale_date"),
         F.array_join(F.array_sort(F.collect_list("region")), "|").alias("regions_sold_in"),
@@ -109,11 +119,10 @@ def aggregate_inventory(inventory: DataFrame) -> DataFrame:
     built with map-side partial aggregation.
     """
     return inventory.groupBy("product_code").agg(
-        F.sum(exact("stock_on_hand")).cast("double").alias("total_stock_on_hand"),
-        F.sum(exact("reserved_stock")).cast("double").alias("total_reserved_stock"),
-        F.sum(exact("available_stock")).cast("double").alias("total_available_stock"),
-        round_decimal_to_double(F.coalesce(F.sum(exact("stock_value_usd")), _zero()))
-        .alias("total_stock_value_usd"),
+        _total("stock_on_hand", None).alias("total_stock_on_hand"),
+        _total("reserved_stock", None).alias("total_reserved_stock"),
+        _total("available_stock", None).alias("total_available_stock"),
+        _total("stock_value_usd", 2).alias("total_stock_value_usd"),
         F.collect_set("warehouse").alias("_sites"),
         F.bool_or("below_reorder").alias("any_below_reorder"),
         F.bool_or("stock_out").alias("any_stock_out"),

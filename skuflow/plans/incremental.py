@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from skuflow.operators import cleaning, products, rollups
 from skuflow.plans.pipeline import write_and_read
 from skuflow.sources.tables import RawSources
-from skuflow.streaming.sales_stream import BATCH, SalesStreamPaths, process_batch
+from skuflow.streaming.sales_stream import BATCH, SalesStreamPaths, process_batch, product_partials_table
 
 DEFAULT_BUCKETS = 64
 
@@ -50,7 +50,7 @@ def publish_products(
     """Write the served table from scratch over the clean sales merged so far."""
     catalog = cleaning.clean_catalog(raw.catalog)
     inventory = cleaning.clean_inventory(raw.inventory)
-    partials = spark.read.parquet(paths.product_partials).drop(BATCH)
+    partials = product_partials_table(spark, paths).drop(BATCH)
     rows = _product_rows(catalog, partials, inventory, None).withColumn("bucket", _bucket("product_code", buckets))
     rows.write.mode("overwrite").partitionBy("bucket").parquet(served)
 
@@ -61,14 +61,14 @@ def upsert_products(
 ) -> None:
     """Recompute products whose sales changed in `batch_id` and rewrite only their buckets."""
     changed = (
-        spark.read.parquet(paths.product_partials)
+        product_partials_table(spark, paths)
         .where(F.col(BATCH) == batch_id)
         .where(F.col("product_code").isNotNull())
         .select("product_code").distinct()
     )
     catalog = cleaning.clean_catalog(raw.catalog)
     inventory = cleaning.clean_inventory(raw.inventory)
-    partials = spark.read.parquet(paths.product_partials).drop(BATCH)
+    partials = product_partials_table(spark, paths).drop(BATCH)
     fresh = _product_rows(catalog, partials, inventory, changed).withColumn("bucket", _bucket("product_code", buckets))
     touched = fresh.select("bucket").distinct()
     current = spark.read.parquet(served)

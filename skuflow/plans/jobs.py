@@ -379,12 +379,12 @@ def margin_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue per sale month over all clean transactions."""
-    return dashboard.monthly_revenue(enrich_transactions(spark, data_dir))
+    return dashboard.monthly_revenue(clean_sales(spark, data_dir))
 
 
 def revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue per region over all clean transactions."""
-    return dashboard.revenue_by_region(enrich_transactions(spark, data_dir))
+    return dashboard.revenue_by_region(clean_sales(spark, data_dir))
 
 
 def inventory_health(spark: SparkSession, data_dir: str) -> DataFrame:

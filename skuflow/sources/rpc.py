@@ -21,15 +21,14 @@ from skuflow.sources.tables import CATALOG_FIELDS
 CATALOG_METHOD = "catalog.getProducts"
 
 PRODUCT_OBJECT = T.StructType([T.StructField(name, T.StringType()) for name in CATALOG_FIELDS])
-# JSON-RPC 2.0 envelope: either a result array of product objects or an error member.
+# A bare JSON number as the value of a product field, which quoting keeps as it is written.
+BARE_NUMBER = rf'("(?:{"|".join(CATALOG_FIELDS)})"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+# JSON-RPC envelope: either a result array of product objects or an error member (read as text).
 ENVELOPE = T.StructType([
     T.StructField("jsonrpc", T.StringType()),
     T.StructField("id", T.LongType()),
     T.StructField("result", T.ArrayType(PRODUCT_OBJECT)),
-    T.StructField("error", T.StructType([
-        T.StructField("code", T.LongType()),
-        T.StructField("message", T.StringType()),
-    ])),
+    T.StructField("error", T.StringType()),
 ])
 
 LANDED_RESPONSE = T.StructType([
@@ -52,24 +51,28 @@ def latest_responses(pages: DataFrame) -> DataFrame:
 
 
 def _checked_result(envelope: Column, req_offset: Column) -> Column:
-    """The result array, or a job failure carrying the error member's message."""
+    """The result array, or a job failure with the error member's message.
+
+    A body that is cut off, is no JSON or has no result array fails too: its products would
+    be missing without a word.
+    """
+    error = envelope["error"]
     message = F.concat(
         F.lit("catalog service error at offset "), req_offset.cast("string"), F.lit(": "),
-        F.coalesce(envelope["error"]["message"], F.lit("(no message)")),
+        F.coalesce(F.get_json_object(error, "$.message"), error, F.lit("the response has no result")),
     )
-    return F.when(envelope["error"].isNull(), envelope["result"]).otherwise(F.raise_error(message))
+    return F.when(error.isNull() & envelope["result"].isNotNull(), envelope["result"]).otherwise(F.raise_error(message))
 
 
 def scan_rpc_responses(pages: DataFrame) -> DataFrame:
     """Product rows of landed catalog responses, in (req_offset, position) order keys.
 
-    Fields are text exactly as the body holds them: strings unchanged, numbers in their
-    JSON text, booleans as 'true'/'false', JSON null or a missing field as null. An error
+    Fields are text exactly as the body holds them: strings unchanged, numbers as written, booleans as 'true'/'false', JSON null or a missing field as null. An error
     response fails the job with its message; the check sits in the explode input, so
     column pruning cannot skip it.
     """
     latest = latest_responses(pages.select("req_offset", "page_id", "fetched_at", "body"))
-    parsed = latest.select("req_offset", F.from_json("body", ENVELOPE).alias("env"))
+    parsed = latest.select("req_offset", F.from_json(F.regexp_replace("body", BARE_NUMBER, '$1"$2"'), ENVELOPE).alias("env"))
     exploded = parsed.select(
         "req_offset",
         F.posexplode(_checked_result(F.col("env"), F.col("req_offset"))).alias("position", "obj"),
