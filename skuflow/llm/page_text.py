@@ -203,7 +203,9 @@ def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> Data
     rest = without(pages, ["html", "text", "n_chars"]).columns
     parse = F.pandas_udf(_parse, PARSED_SCHEMA)
     parsed = stage(
-        pages.withColumn("_parsed", parse("html")).select(*rest, host.alias("host"), "_parsed.longest", "_parsed.blocks"),
+        pages.withColumn("_parsed", parse("html")).select(
+            "page_id", F.struct(*rest).alias("page"), host.alias("host"), "_parsed.longest", "_parsed.blocks"
+        ),
         "pages",
     )
     found = parsed.join(site_templates(parsed, template_pages), "page_id", "left")
@@ -212,4 +214,4 @@ def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> Data
         b["kept"] & ~F.coalesce(F.arrays_overlap(b["inside"], "templates"), F.lit(False))
     ))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n")
-    return found.select(*rest, text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    return found.select("page.*", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))

@@ -41,10 +41,10 @@ END_ID = 0
 DICTIONARY_SAMPLE = 2000
 DICTIONARY_BYTES = 64 * 1024
 #: Documents in one block of a store.
-BLOCK_DOCS = 1000
+BLOCK_DOCS = 2500
 LEVEL = 3
 #: Different words whose ids a worker remembers.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 500_000
 
 #: Memory that the start of a block takes, about.
 START_ROW_BYTES = 64
@@ -167,9 +167,8 @@ def write_store(docs: DataFrame, path: str, tokenizer: str | None = None, end_id
         compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(dictionary))
         number = 0
         for batch in batches:
-            encoded = encoder(tokenizer).encode_all(batch["text"], end_id)
             for at in range(0, len(batch), BLOCK_DOCS):
-                raw = encoded[at : at + BLOCK_DOCS]
+                raw = encoder(tokenizer).encode_all(batch["text"].iloc[at : at + BLOCK_DOCS], end_id)
                 frames = [compressor.compress(ids) for ids in raw]
                 ids = batch["doc_id"].iloc[at : at + BLOCK_DOCS].tolist()
                 yield pd.DataFrame([{

@@ -43,7 +43,9 @@ SURPRISE = 16.0
 ROUNDS = 100
 STEP = 0.1
 SHRINKAGE = 1e-4
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
+#: Documents whose features are counted together in training.
+DOCS_AT_ONCE = 250
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -106,11 +108,14 @@ def telling_features(doc: np.ndarray, word: np.ndarray, owner: np.ndarray, featu
     doc, word = np.divmod(np.unique(doc.astype(np.int64) * words + word), words)
     sizes = np.bincount(owner, minlength=words)
     starts = np.cumsum(sizes) - sizes
-    many = sizes[word]
-    place = np.repeat(starts[word] - np.cumsum(many) + many, many) + np.arange(many.sum())
-    found = np.unique(np.repeat(doc, many) * FEATURES + feature[place])
-    doc, feature = np.divmod(found, FEATURES)
-    docs, toxic = np.bincount(feature, minlength=FEATURES), np.bincount(feature, labels[doc], FEATURES)
+    docs, toxic = np.zeros(FEATURES), np.zeros(FEATURES)
+    for first in range(0, len(labels), DOCS_AT_ONCE):
+        some = slice(*np.searchsorted(doc, [first, first + DOCS_AT_ONCE]))
+        many = sizes[word[some]]
+        place = np.repeat(starts[word[some]] - np.cumsum(many) + many, many) + np.arange(many.sum())
+        found_in, found = np.divmod(np.unique(np.repeat(doc[some], many) * FEATURES + feature[place]), FEATURES)
+        docs += np.bincount(found, minlength=FEATURES)
+        toxic += np.bincount(found, labels[found_in], FEATURES)
     share, own = labels.mean(), toxic / np.maximum(docs, 1)
     with np.errstate(divide="ignore", invalid="ignore"):
         surprise = toxic * np.log(own / share) + np.nan_to_num((docs - toxic) * np.log((1 - own) / (1 - share)))
@@ -174,7 +179,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> SentenceM
 
     # The sample is small, whatever the corpus, so one task holds it and the driver need not.
     learned = rows.repartition(1).mapInPandas(learn, "base double, weights array<double>").first()
-    return SentenceModel(list(learned["weights"]), learned["base"])
+    return SentenceModel(list(learned["weights"]), learned["base"]) if learned else fit([], [])
 
 
 def score_documents(docs: DataFrame, model: SentenceModel, threshold: float = THRESHOLD) -> DataFrame:
