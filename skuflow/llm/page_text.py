@@ -30,10 +30,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skuflow.llm.tables import stage, without
+from skuflow.llm.tables import broadcast_if_small, stage, without
 
 #: Different pages of a host on which a subtree must recur to be a template.
 TEMPLATE_PAGES = 5
+#: Memory that the templates of a page take, about.
+TEMPLATES_ROW_BYTES = 400
 
 #: Elements that never hold text of an article.
 SKIPPED_TAGS = frozenset(
@@ -183,16 +185,19 @@ def _parse(pages: pd.Series) -> pd.DataFrame:
 
 
 def site_templates(parsed: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
-    """(page_id, templates): the recurring subtrees of each page that has any."""
+    """(page_id, templates): the recurring subtrees of each page whose text they could be taken for.
+
+    Subtrees are counted on all pages; a page with an own part leaves out the rest anyway.
+    """
     subtrees = parsed.select(
-        "page_id", "host", "longest", F.explode(F.array_distinct(F.flatten("blocks.inside"))).alias("subtree")
+        "page_id", "host", "longest", F.exists("blocks", lambda b: b["own"]).alias("has_own"), F.explode(F.array_distinct(F.flatten("blocks.inside"))).alias("subtree")
     )
     recurring = (
         subtrees.groupBy("host", "subtree", "longest").agg(F.lit(1).alias("page"))
         .groupBy("host", "subtree").agg(F.count("page").alias("pages"))
         .where(F.col("pages") >= template_pages).select("host", "subtree")
     )
-    return subtrees.join(stage(recurring, "templates"), ["host", "subtree"]).groupBy("page_id").agg(
+    return subtrees.where("not has_own").join(stage(recurring, "templates"), ["host", "subtree"]).groupBy("page_id").agg(
         F.collect_set("subtree").alias("templates")
     )
 
@@ -208,7 +213,8 @@ def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> Data
         ),
         "pages",
     )
-    found = parsed.join(site_templates(parsed, template_pages), "page_id", "left")
+    templates = stage(site_templates(parsed, template_pages), "templates")
+    found = parsed.join(broadcast_if_small(templates, TEMPLATES_ROW_BYTES), "page_id", "left")
     has_own = F.exists("blocks", lambda b: b["own"])
     kept = F.filter("blocks", lambda b: F.when(has_own, b["own"]).otherwise(
         b["kept"] & ~F.coalesce(F.arrays_overlap(b["inside"], "templates"), F.lit(False))

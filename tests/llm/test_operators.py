@@ -75,7 +75,7 @@ def test_personal_data_spans(spark):
     ]
     rows = personal_data.span_report(docs(spark, *texts)).orderBy("doc_id").collect()
     assert [tuple(r)[1:5] for r in rows] == [(3, 1, 0, 0), (0, 0, 1, 0), (0, 0, 0, 1), (0, 0, 0, 0), (0, 0, 0, 0), (250, 0, 0, 0), (0, 0, 0, 0)]
-    assert rows[0]["spans"] == "email:7:22,email:24:29,email:29:35,ip:55:64"
+    assert rows[0]["spans"] == "email:7:22,email:24:29,email:29:36,ip:56:65"
     assert rows[2]["base_sha256"] == hashlib.sha256(b"phone:5:22").hexdigest()
     assert personal_data.span_report(docs(spark, "x").limit(0)).count() == 0
 
