@@ -7,7 +7,7 @@ all shards, so that scores do not depend on how documents fall into shards.
 
 Search sends a query only to shards that hold one of its words. There, WAND moves through
 the postings in document order and skips documents, and whole blocks, whose upper bound
-cannot beat the k-th best score so far. Each shard returns its own best k; the best k of all
+cannot reach the k-th best score so far. Each shard returns its own best k; the best k of all
 are exactly those of a search without pruning. Ties go to the smaller document id.
 
 A document can be a query too: :func:`similar_queries` describes it by the words that weigh
@@ -21,10 +21,8 @@ empty results; further input columns are ignored.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -41,6 +39,8 @@ TOP_K = 10
 #: Words that describe a document used as a query.
 QUERY_WORDS = 16
 BLOCK = 128
+#: Pivots that are looked at together, and postings per wanted hit that give the first score to beat.
+STRETCH, FIRST_LOOK = 1024, 10
 #: Queries that one task holds for its shard.
 QUERY_BLOCK = 20_000
 #: Memory that a query word takes, about.
@@ -141,8 +141,8 @@ def word_weights(shards: DataFrame, total: int) -> DataFrame:
     return found.select("word", F.log1p((total - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("idf"))
 
 
-def term_scores(tf: np.ndarray, length: np.ndarray, idf: float, mean_length: float) -> np.ndarray:
-    """BM25 contributions of one word, as multiples of `SCORE_STEP`."""
+def term_scores(tf: np.ndarray, length: np.ndarray, idf: float | np.ndarray, mean_length: float) -> np.ndarray:
+    """BM25 contributions of words, as multiples of `SCORE_STEP`."""
     tf = tf.astype(float)
     scores = idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length / mean_length))
     return np.round(scores / SCORE_STEP) * SCORE_STEP
@@ -150,62 +150,85 @@ def term_scores(tf: np.ndarray, length: np.ndarray, idf: float, mean_length: flo
 
 @dataclass
 class Postings:
-    """One word's postings in a shard: documents, their scores, and the largest score of each block."""
+    """One word's postings in a shard: documents, their scores, and each block's last document and largest score."""
 
-    docs: list[int]
-    scores: list[float]
-    bounds: list[float]
+    docs: np.ndarray
+    scores: np.ndarray
+    ends: np.ndarray
+    bounds: np.ndarray
     most: float
-    at: int = 0
 
-    @classmethod
-    def load(cls, postings: bytes, bounds: bytes, idf: float, mean_length: float) -> Postings:
-        found, blocks = np.frombuffer(postings, POSTING), np.frombuffer(bounds, BOUND)
-        tops = term_scores(blocks["tf"], blocks["length"], idf, mean_length).tolist()
-        return cls(found["doc"].tolist(), term_scores(found["tf"], found["length"], idf, mean_length).tolist(), tops, max(tops))
+    def bound_at(self, docs: np.ndarray) -> np.ndarray:
+        """The most that this word can add to each of `docs`, from the blocks alone."""
+        return np.append(self.bounds, 0.0)[np.searchsorted(self.ends, docs)]
 
-    def seek(self, doc: int) -> None:
-        """Move to the first posting from `doc` on, leaping over whole blocks."""
-        docs, at = self.docs, self.at
-        while at + BLOCK < len(docs) and docs[at + BLOCK] < doc:
-            at += BLOCK
-        while at < len(docs) and docs[at] < doc:
-            at += 1
-        self.at = at
+    def score_at(self, docs: np.ndarray) -> np.ndarray:
+        """What this word adds to each of `docs`."""
+        at = np.minimum(np.searchsorted(self.docs, docs), len(self.docs) - 1)
+        return np.where(self.docs[at] == docs, self.scores[at], 0.0)
+
+    def docs_from(self, score: float) -> np.ndarray:
+        """The documents of all blocks in which this word can add `score` or more."""
+        if score <= 0:
+            return self.docs
+        return self.docs[np.repeat(self.bounds >= score, BLOCK)[: len(self.docs)]]
+
+
+def load_shard(lists: pd.DataFrame, idf: dict[str, float], mean_length: float) -> dict[str, Postings]:
+    """The postings of each row (word, postings, bounds) of one shard, by word."""
+    weights = lists["word"].map(idf).to_numpy(float)
+
+    def scored(column: str, kind: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        sizes = lists[column].map(len).to_numpy(np.int64) // kind.itemsize
+        values = np.frombuffer(b"".join(lists[column]), kind)
+        return values, term_scores(values["tf"], values["length"], np.repeat(weights, sizes), mean_length), np.cumsum(sizes)
+
+    found, scores, stops = scored("postings", POSTING)
+    _, tops, block_stops = scored("bounds", BOUND)
+    docs = np.ascontiguousarray(found["doc"])
+    loaded, start, block = {}, 0, 0
+    for word, stop, block_stop in zip(lists["word"], stops.tolist(), block_stops.tolist(), strict=True):
+        own, bounds = docs[start:stop], tops[block:block_stop]
+        ends = own[np.minimum(np.arange(1, len(bounds) + 1) * BLOCK, len(own)) - 1]
+        loaded[word] = Postings(own, scores[start:stop], ends, bounds, float(bounds.max()))
+        start, block = stop, block_stop
+    return loaded
+
+
+def _best(docs: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort((docs, -scores))[:k]
+    return docs[order], scores[order]
 
 
 def block_max_wand(lists: list[Postings], k: int) -> list[tuple[float, int]]:
-    """The `k` best (score, document) of one shard, best first; ties go to the smaller document."""
-    best: list[tuple[float, int]] = []  # a heap of (score, -document)
-    for postings in lists:
-        postings.at = 0
-    while lists := [x for x in lists if x.at < len(x.docs)]:
-        lists.sort(key=lambda x: x.docs[x.at])
-        # Documents come in ascending order, so an equal score cannot enter a full heap any more.
-        floor = best[0][0] if len(best) == k else -1.0
-        last = next((i for i, bound in enumerate(accumulate(x.most for x in lists)) if bound > floor), None)
-        if last is None:
-            break
-        pivot = lists[last].docs[lists[last].at]
-        while last + 1 < len(lists) and lists[last + 1].docs[lists[last + 1].at] == pivot:
-            last += 1
-        reaching = lists[: last + 1]
-        for postings in reaching:
-            postings.seek(pivot)
-        reaching = [x for x in reaching if x.at < len(x.docs)]
-        if sum(x.bounds[x.at // BLOCK] for x in reaching) > floor:
-            score = sum(x.scores[x.at] for x in reaching if x.docs[x.at] == pivot)
-            if score > floor:
-                (heapq.heappushpop if len(best) == k else heapq.heappush)(best, (score, -pivot))
-            onward = pivot + 1
-        else:
-            # No document before the first of these blocks ends, or another word starts, can enter.
-            ends = [x.docs[min((x.at // BLOCK + 1) * BLOCK, len(x.docs)) - 1] + 1 for x in reaching]
-            others = [x.docs[x.at] for x in lists[last + 1 :]]
-            onward = max(pivot + 1, min([*ends, *others]))
-        for postings in reaching:
-            postings.seek(onward)
-    return [(score, -doc) for score, doc in sorted(best, reverse=True)]
+    """The `k` best (score, document) of one shard, best first; ties go to the smaller document.
+
+    The documents of the weightiest words give a first score to beat. Then pivots, documents
+    whose words could together reach it, are taken in document order, a stretch at a time:
+    those that their blocks rule out are passed over, the others are scored and raise the bar.
+    """
+    lists = sorted(lists, key=lambda x: x.most)
+    reach = np.cumsum([x.most for x in lists])
+    heavy, held = [], 0
+    while held < FIRST_LOOK * k and len(heavy) < len(lists):
+        heavy.append(lists[-1 - len(heavy)].docs[: FIRST_LOOK * k])
+        held += len(heavy[-1])
+    first = np.unique(np.concatenate(heavy))
+    _, scores = _best(first, sum(x.score_at(first) for x in lists), k)
+    floor = scores[-1] if len(scores) == k else 0.0
+
+    # A document without any of these words cannot reach the floor.
+    needed = lists[np.searchsorted(reach, floor) :]
+    pivots = np.unique(np.concatenate([x.docs_from(floor - (reach[-1] - x.most)) for x in needed]))
+    best = np.empty(0, np.int64), np.empty(0)
+    for start in range(0, len(pivots), STRETCH):
+        docs = pivots[start : start + STRETCH]
+        docs = docs[sum(x.bound_at(docs) for x in lists) >= floor]
+        scores = sum(x.score_at(docs) for x in lists)
+        best = _best(np.append(best[0], docs), np.append(best[1], scores), k)
+        if len(best[0]) == k:
+            floor = max(floor, best[1][-1])
+    return list(zip(best[1].tolist(), best[0].tolist(), strict=True))
 
 
 def search(spark: SparkSession, index: str, queries: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -226,7 +249,7 @@ def search(spark: SparkSession, index: str, queries: DataFrame, k: int = TOP_K)
 
     def best(lists: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         idf = dict(zip(asked["word"], asked["idf"], strict=True))
-        loaded = {x.word: Postings.load(x.postings, x.bounds, idf[x.word], mean_length) for x in lists.itertuples()}
+        loaded = load_shard(lists, idf, mean_length)
         found = [
             (query, doc, score) for query, words in asked.groupby("asked")["word"]
             for score, doc in block_max_wand([loaded[word] for word in words], k)
