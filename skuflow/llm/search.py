@@ -21,8 +21,10 @@ empty results; further input columns are ignored.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -39,8 +41,8 @@ TOP_K = 10
 #: Words that describe a document used as a query.
 QUERY_WORDS = 16
 BLOCK = 128
-#: Pivots that are looked at together, and postings per wanted hit that give the first score to beat.
-STRETCH, FIRST_LOOK = 1024, 10
+#: Words of a query whose postings are always read in full, the weightiest ones.
+HEAVY_WORDS = 4
 #: Queries that one task holds for its shard.
 QUERY_BLOCK = 20_000
 #: Memory that a query word takes, about.
@@ -150,7 +152,7 @@ def term_scores(tf: np.ndarray, length: np.ndarray, idf: float | np.ndarray, mea
 
 @dataclass
 class Postings:
-    """One word's postings in a shard: documents, their scores, and each block's last document and largest score."""
+    """One word's postings in a shard: documents by number, scores, and each block's last document and largest score."""
 
     docs: np.ndarray
     scores: np.ndarray
@@ -160,22 +162,26 @@ class Postings:
 
     def bound_at(self, docs: np.ndarray) -> np.ndarray:
         """The most that this word can add to each of `docs`, from the blocks alone."""
-        return np.append(self.bounds, 0.0)[np.searchsorted(self.ends, docs)]
+        if len(self.bounds) == 1:
+            return np.full(len(docs), self.most)
+        return self.bounds[np.minimum(self.ends.searchsorted(docs), len(self.ends) - 1)]
 
     def score_at(self, docs: np.ndarray) -> np.ndarray:
         """What this word adds to each of `docs`."""
-        at = np.minimum(np.searchsorted(self.docs, docs), len(self.docs) - 1)
-        return np.where(self.docs[at] == docs, self.scores[at], 0.0)
+        at = np.minimum(self.docs.searchsorted(docs), len(self.docs) - 1)
+        return self.scores[at] * (self.docs[at] == docs)
 
-    def docs_from(self, score: float) -> np.ndarray:
-        """The documents of all blocks in which this word can add `score` or more."""
-        if score <= 0:
-            return self.docs
-        return self.docs[np.repeat(self.bounds >= score, BLOCK)[: len(self.docs)]]
+    def add_to(self, sums: np.ndarray, least: float) -> None:
+        """Add the scores of all blocks in which this word can add `least` or more."""
+        if least <= 0 or len(self.bounds) == 1:
+            sums[self.docs] += self.scores
+        else:
+            kept = np.repeat(self.bounds >= least, BLOCK)[: len(self.docs)]
+            sums[self.docs[kept]] += self.scores[kept]
 
 
-def load_shard(lists: pd.DataFrame, idf: dict[str, float], mean_length: float) -> dict[str, Postings]:
-    """The postings of each row (word, postings, bounds) of one shard, by word."""
+def load_shard(lists: pd.DataFrame, idf: dict[str, float], mean_length: float) -> tuple[np.ndarray, dict[str, Postings]]:
+    """The ids of a shard's documents by number, and the postings of its rows (word, postings, bounds) by word."""
     weights = lists["word"].map(idf).to_numpy(float)
 
     def scored(column: str, kind: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -185,50 +191,48 @@ def load_shard(lists: pd.DataFrame, idf: dict[str, float], mean_length: float) -
 
     found, scores, stops = scored("postings", POSTING)
     _, tops, block_stops = scored("bounds", BOUND)
-    docs = np.ascontiguousarray(found["doc"])
+    ids, docs = np.unique(found["doc"], return_inverse=True)
     loaded, start, block = {}, 0, 0
     for word, stop, block_stop in zip(lists["word"], stops.tolist(), block_stops.tolist(), strict=True):
         own, bounds = docs[start:stop], tops[block:block_stop]
-        ends = own[np.minimum(np.arange(1, len(bounds) + 1) * BLOCK, len(own)) - 1]
+        ends = np.append(own[BLOCK - 1 : -1 : BLOCK], own[-1]) if len(bounds) > 1 else own[-1:]
         loaded[word] = Postings(own, scores[start:stop], ends, bounds, float(bounds.max()))
         start, block = stop, block_stop
-    return loaded
+    return ids, loaded
 
 
-def _best(docs: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((docs, -scores))[:k]
-    return docs[order], scores[order]
+def block_max_wand(lists: list[Postings], n_docs: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The `k` best documents of one shard and their scores, best first; ties go to the smaller document.
 
-
-def block_max_wand(lists: list[Postings], k: int) -> list[tuple[float, int]]:
-    """The `k` best (score, document) of one shard, best first; ties go to the smaller document.
-
-    The documents of the weightiest words give a first score to beat. Then pivots, documents
-    whose words could together reach it, are taken in document order, a stretch at a time:
-    those that their blocks rule out are passed over, the others are scored and raise the bar.
+    The weightiest words pick `k` documents whose scores set the floor. Pivots are the documents
+    whose words could together reach it; words too light to lift a document there by themselves
+    are looked up for pivots only, first in their block bounds and then, for what is left, in full.
     """
     lists = sorted(lists, key=lambda x: x.most)
-    reach = np.cumsum([x.most for x in lists])
-    heavy, held = [], 0
-    while held < FIRST_LOOK * k and len(heavy) < len(lists):
-        heavy.append(lists[-1 - len(heavy)].docs[: FIRST_LOOK * k])
-        held += len(heavy[-1])
-    first = np.unique(np.concatenate(heavy))
-    _, scores = _best(first, sum(x.score_at(first) for x in lists), k)
-    floor = scores[-1] if len(scores) == k else 0.0
-
-    # A document without any of these words cannot reach the floor.
-    needed = lists[np.searchsorted(reach, floor) :]
-    pivots = np.unique(np.concatenate([x.docs_from(floor - (reach[-1] - x.most)) for x in needed]))
-    best = np.empty(0, np.int64), np.empty(0)
-    for start in range(0, len(pivots), STRETCH):
-        docs = pivots[start : start + STRETCH]
-        docs = docs[sum(x.bound_at(docs) for x in lists) >= floor]
-        scores = sum(x.score_at(docs) for x in lists)
-        best = _best(np.append(best[0], docs), np.append(best[1], scores), k)
-        if len(best[0]) == k:
-            floor = max(floor, best[1][-1])
-    return list(zip(best[1].tolist(), best[0].tolist(), strict=True))
+    reach = list(accumulate(x.most for x in lists))
+    rest, sums = lists[:-HEAVY_WORDS], np.zeros(n_docs)
+    for x in lists[-HEAVY_WORDS:]:
+        x.add_to(sums, 0.0)
+    first, floor = np.flatnonzero(sums), 0.0
+    if len(first) >= k:
+        first = first[sums[first].argsort()[-k:]]
+        floor = (sums[first] + sum(x.score_at(first) for x in rest)).min()
+
+    light = min(bisect_left(reach, floor), len(rest))
+    spare = reach[light - 1] if light else 0.0
+    for x in rest[light:]:
+        x.add_to(sums, floor - (reach[-1] - x.most))
+    pivots = np.flatnonzero(sums >= max(floor - spare, SCORE_STEP))
+    scores = sums[pivots]
+    if light:
+        kept = scores + sum(x.bound_at(pivots) for x in lists[:light]) >= floor
+        pivots, scores = pivots[kept], scores[kept]
+        scores = scores + sum(x.score_at(pivots) for x in lists[:light])
+    if len(scores) > k:
+        kept = scores >= np.partition(scores, -k)[-k]
+        pivots, scores = pivots[kept], scores[kept]
+    order = np.lexsort((pivots, -scores))[:k]
+    return pivots[order], scores[order]
 
 
 def search(spark: SparkSession, index: str, queries: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -249,12 +253,13 @@ def search(spark: SparkSession, index: str, queries: DataFrame, k: int = TOP_K)
 
     def best(lists: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         idf = dict(zip(asked["word"], asked["idf"], strict=True))
-        loaded = load_shard(lists, idf, mean_length)
-        found = [
-            (query, doc, score) for query, words in asked.groupby("asked")["word"]
-            for score, doc in block_max_wand([loaded[word] for word in words], k)
-        ]
-        return pd.DataFrame(found, columns=["asked", "doc_id", "score"])
+        ids, loaded = load_shard(lists, idf, mean_length)
+        queries = asked.groupby("asked")["word"].agg(list)
+        found = [block_max_wand([loaded[word] for word in words], len(ids), k) for words in queries]
+        docs, scores = (np.concatenate(x) for x in zip(*found, strict=True))
+        return pd.DataFrame({
+            "asked": np.repeat(queries.index, [len(x) for x, _ in found]), "doc_id": ids[docs], "score": scores,
+        })
 
     by_shard = lists.groupBy("shard", "part").cogroup(routed.groupBy("to_shard", "asked_part")).applyInPandas(
         best, "asked long, doc_id long, score double"
