@@ -43,6 +43,8 @@ QUERY_WORDS = 16
 BLOCK = 128
 #: Words of a query whose postings are always read in full, the weightiest ones.
 HEAVY_WORDS = 4
+#: Postings that can be read in order in the time of one lookup.
+LOOKUP_COST = 32
 #: Queries that one task holds for its shard.
 QUERY_BLOCK = 20_000
 #: Memory that a query word takes, about.
@@ -205,15 +207,16 @@ def block_max_wand(lists: list[Postings], n_docs: int, k: int) -> tuple[np.ndarr
     """The `k` best documents of one shard and their scores, best first; ties go to the smaller document.
 
     The weightiest words pick `k` documents whose scores set the floor. Pivots are the documents
-    whose words could together reach it; words too light to lift a document there by themselves
-    are looked up for pivots only, first in their block bounds and then, for what is left, in full.
+    whose words could together reach it. Words too light to lift a document there by themselves
+    only decide between pivots, which get fewer with each word: its block bounds rule out some,
+    its postings more.
     """
     lists = sorted(lists, key=lambda x: x.most)
     reach = list(accumulate(x.most for x in lists))
     rest, sums = lists[:-HEAVY_WORDS], np.zeros(n_docs)
     for x in lists[-HEAVY_WORDS:]:
         x.add_to(sums, 0.0)
-    first, floor = np.flatnonzero(sums), 0.0
+    first, floor = np.flatnonzero(sums > 0), 0.0
     if len(first) >= k:
         first = first[sums[first].argsort()[-k:]]
         floor = (sums[first] + sum(x.score_at(first) for x in rest)).min()
@@ -223,14 +226,15 @@ def block_max_wand(lists: list[Postings], n_docs: int, k: int) -> tuple[np.ndarr
     for x in rest[light:]:
         x.add_to(sums, floor - (reach[-1] - x.most))
     pivots = np.flatnonzero(sums >= max(floor - spare, SCORE_STEP))
+    for n in reversed(range(light)):
+        x, short = rest[n], floor - (reach[n - 1] if n else 0.0)
+        if len(x.docs) < LOOKUP_COST * len(pivots):
+            x.add_to(sums, 0.0)
+        else:
+            pivots = pivots[sums[pivots] + x.bound_at(pivots) >= short]
+            sums[pivots] += x.score_at(pivots)
+        pivots = pivots[sums[pivots] >= short]
     scores = sums[pivots]
-    if light:
-        kept = scores + sum(x.bound_at(pivots) for x in lists[:light]) >= floor
-        pivots, scores = pivots[kept], scores[kept]
-        scores = scores + sum(x.score_at(pivots) for x in lists[:light])
-    if len(scores) > k:
-        kept = scores >= np.partition(scores, -k)[-k]
-        pivots, scores = pivots[kept], scores[kept]
     order = np.lexsort((pivots, -scores))[:k]
     return pivots[order], scores[order]
 
