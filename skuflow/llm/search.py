@@ -5,9 +5,9 @@ Indexing turns each run of documents into one shard: a row per word with its pos
 largest term score factor. Documents of a word, documents and words in total are counted over
 all shards, so that scores do not depend on how documents fall into shards.
 
-Search sends a query only to shards that hold one of its words. There, WAND moves through
-the postings in document order and skips documents, and whole blocks, whose upper bound
-cannot reach the k-th best score so far. Each shard returns its own best k; the best k of all
+Search sends a query only to shards that hold one of its words. There, WAND keeps as pivots
+only documents whose words could together reach the k-th best score known so far, and skips
+whole blocks whose upper bound is too low. All pivots of a shard are handled together. Each shard returns its own best k; the best k of all
 are exactly those of a search without pruning. Ties go to the smaller document id.
 
 A document can be a query too: :func:`similar_queries` describes it by the words that weigh
