@@ -7,8 +7,9 @@ all shards, so that scores do not depend on how documents fall into shards.
 
 Search sends a query only to shards that hold one of its words. There, WAND keeps as pivots
 only documents whose words could together reach the k-th best score known so far, and skips
-whole blocks whose upper bound is too low. All pivots of a shard are handled together. Each shard returns its own best k; the best k of all
-are exactly those of a search without pruning. Ties go to the smaller document id.
+whole blocks whose upper bound is too low. All pivots of a shard are handled together. Each
+shard returns its own best k; the best k of all are exactly those of a search without
+pruning. Ties go to the smaller document id.
 
 A document can be a query too: :func:`similar_queries` describes it by the words that weigh
 most in it.
@@ -170,7 +171,7 @@ class Postings:
 
     def score_at(self, docs: np.ndarray) -> np.ndarray:
         """What this word adds to each of `docs`."""
-        at = np.minimum(self.docs.searchsorted(docs), len(self.docs) - 1)
+        at = self.docs.searchsorted(docs, side="right") - 1  # of repeated ids the last counts, as in add_to
         return self.scores[at] * (self.docs[at] == docs)
 
     def add_to(self, sums: np.ndarray, least: float) -> None:
