@@ -25,7 +25,7 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents most like each document whose id is divisible by 20, by BM25: query_id, rank, doc_id, score."""
     docs, index = read_table(spark, data_dir, "documents"), new_work_folder(spark, "search_index")
     search.write_index(docs, index)
-    asked = search.similar_queries(docs.where(F.col("doc_id") % QUERY_EVERY == 0), index)
+    asked = search.similar_queries(docs.where(F.col("doc_id") % QUERY_EVERY == 0))
     return search.search(spark, index, asked)
 
 

@@ -1,18 +1,17 @@
 """Exact BM25 top-k search over a sharded inverted index, with block-max WAND pruning.
 
 Indexing turns each run of documents into one shard: a row per word with its postings
-(documents in ascending order, term frequency and length), cut into blocks that know their
-largest term score factor. Documents of a word, documents and words in total are counted over
-all shards, so that scores do not depend on how documents fall into shards.
+(documents in ascending order, term frequency and length). Documents of a word, documents and
+words in total are counted over all shards, so that scores do not depend on how documents
+fall into shards.
 
-Search sends a query only to shards that hold one of its words. There, WAND keeps as pivots
-only documents whose words could together reach the k-th best score known so far, and skips
-whole blocks whose upper bound is too low. All pivots of a shard are handled together. Each
-shard returns its own best k; the best k of all are exactly those of a search without
-pruning. Ties go to the smaller document id.
+Every shard answers every query. There, WAND keeps as pivots only documents whose words could
+together reach the k-th best score known so far; what light words can add is bounded by their
+largest score in each block of neighbouring documents. All pivots of a shard are handled
+together. Each shard returns its own best k; the best k of all are exactly those of a search
+without pruning. Ties go to the smaller document id.
 
-A document can be a query too: :func:`similar_queries` describes it by the words that weigh
-most in it.
+A document can be a query too: :func:`similar_queries` asks for all its different words.
 
 Defined results for odd input: words are lower-cased runs of letters and digits; a null or
 wordless text is counted as an empty document and is never found; a query without an indexed
@@ -22,10 +21,7 @@ empty results; further input columns are ignored.
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -39,13 +35,8 @@ from skuflow.llm.tables import broadcast_if_small, stage
 
 K1, B = 1.2, 0.75
 TOP_K = 10
-#: Words that describe a document used as a query.
-QUERY_WORDS = 16
-BLOCK = 128
-#: Words of a query whose postings are always read in full, the weightiest ones.
-HEAVY_WORDS = 4
-#: Postings that can be read in order in the time of one lookup.
-LOOKUP_COST = 32
+#: Neighbouring documents of a shard that share a bound.
+BLOCK = 64
 #: Queries that one task holds for its shard.
 QUERY_BLOCK = 20_000
 #: Memory that a query word takes, about.
@@ -56,8 +47,7 @@ SCORE_STEP = 2.0**-20
 
 WORD_GAP = r"[^\pL\pN]+"
 POSTING = np.dtype([("doc", "<i8"), ("tf", "<u4"), ("length", "<u4")])
-BOUND = np.dtype([("tf", "<u4"), ("length", "<u4")])
-INDEX_SCHEMA = "shard long, word string, docs int, words long, postings binary, bounds binary"
+INDEX_SCHEMA = "shard long, word string, docs int, words long, postings binary"
 
 
 def _count_words(docs: pa.RecordBatch) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -92,19 +82,13 @@ def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         postings["doc"], postings["tf"], postings["length"] = ids[doc], tf, length
         starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
         sizes = np.diff(np.append(starts, len(word)))
-        blocks = -(-sizes // BLOCK)
-        first = np.cumsum(blocks) - blocks
-        block_starts = np.repeat(starts, blocks) + BLOCK * (np.arange(blocks.sum()) - np.repeat(first, blocks))
-        bounds = np.empty(len(block_starts), BOUND)
-        bounds["tf"] = np.maximum.reduceat(postings["tf"], block_starts)
-        bounds["length"] = np.minimum.reduceat(postings["length"], block_starts)
         shard = (TaskContext.get().partitionId() << 24) + number
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(np.full(len(starts), shard)), words.take(pa.array(word[starts])), pa.array(sizes.astype(np.int32)),
-                pa.array(np.add.reduceat(tf, starts).astype(np.int64)), _packed(postings, starts), _packed(bounds, first),
+                pa.array(np.add.reduceat(tf, starts).astype(np.int64)), _packed(postings, starts),
             ],
-            names=["shard", "word", "docs", "words", "postings", "bounds"],
+            names=["shard", "word", "docs", "words", "postings"],
         )
 
 
@@ -114,23 +98,19 @@ def write_index(docs: DataFrame, path: str) -> None:
     docs.select(F.count("*").alias("docs")).write.parquet(f"{path}/totals")
 
 
-def similar_queries(docs: DataFrame, index: str, words: int = QUERY_WORDS) -> DataFrame:
-    """(query_id, words): each document of `docs` as the words with the highest tf * idf in its whole text."""
+def similar_queries(docs: DataFrame) -> DataFrame:
+    """(query_id, words): each document of `docs` as all its different words."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, different, word, doc, tf, _ = _count_words(batch)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[doc]), different.take(pa.array(word)), pa.array(tf.astype(np.int64))], names=["query_id", "word", "tf"]
-            )
+            ids, different, word, doc, _, _ = _count_words(batch)
+            by_doc = doc.argsort(kind="stable")
+            offsets = np.append(0, np.bincount(doc, minlength=len(ids)).cumsum()).astype(np.int32)
+            words = pa.ListArray.from_arrays(pa.array(offsets), different.take(pa.array(word[by_doc])))
+            yield pa.RecordBatch.from_arrays([pa.array(ids), words], names=["query_id", "words"])
 
-    counted = docs.select("doc_id", "text").mapInArrow(count, "query_id long, word string, tf long")
-    weight = F.col("tf") * F.col("idf")
-    order = Window.partitionBy("query_id").orderBy(weight.desc(), "word")
-    spark = docs.sparkSession
-    weights = word_weights(spark.read.parquet(f"{index}/shards"), _totals(spark, index)[0])
-    best = counted.join(weights, "word").withColumn("nth", F.row_number().over(order))
-    return best.where(F.col("nth") <= words).groupBy("query_id").agg(F.sort_array(F.collect_set("word")).alias("words"))
+    asked = docs.select("doc_id", "text").mapInArrow(split, "query_id long, words array<string>")
+    return asked.groupBy("query_id").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("words")))).alias("words"))
 
 
 def _totals(spark: SparkSession, index: str) -> tuple[int, float]:
@@ -153,89 +133,102 @@ def term_scores(tf: np.ndarray, length: np.ndarray, idf: float | np.ndarray, mea
     return np.round(scores / SCORE_STEP) * SCORE_STEP
 
 
-@dataclass
-class Postings:
-    """One word's postings in a shard: documents by number, scores, and each block's last document and largest score."""
-
-    docs: np.ndarray
-    scores: np.ndarray
-    ends: np.ndarray
-    bounds: np.ndarray
-    most: float
-
-    def bound_at(self, docs: np.ndarray) -> np.ndarray:
-        """The most that this word can add to each of `docs`, from the blocks alone."""
-        if len(self.bounds) == 1:
-            return np.full(len(docs), self.most)
-        return self.bounds[np.minimum(self.ends.searchsorted(docs), len(self.ends) - 1)]
-
-    def score_at(self, docs: np.ndarray) -> np.ndarray:
-        """What this word adds to each of `docs`."""
-        at = self.docs.searchsorted(docs, side="right") - 1  # of repeated ids the last counts, as in add_to
-        return self.scores[at] * (self.docs[at] == docs)
-
-    def add_to(self, sums: np.ndarray, least: float) -> None:
-        """Add the scores of all blocks in which this word can add `least` or more."""
-        if least <= 0 or len(self.bounds) == 1:
-            sums[self.docs] += self.scores
-        else:
-            kept = np.repeat(self.bounds >= least, BLOCK)[: len(self.docs)]
-            sums[self.docs[kept]] += self.scores[kept]
-
-
-def load_shard(lists: pd.DataFrame, idf: dict[str, float], mean_length: float) -> tuple[np.ndarray, dict[str, Postings]]:
-    """The ids of a shard's documents by number, and the postings of its rows (word, postings, bounds) by word."""
-    weights = lists["word"].map(idf).to_numpy(float)
-
-    def scored(column: str, kind: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        sizes = lists[column].map(len).to_numpy(np.int64) // kind.itemsize
-        values = np.frombuffer(b"".join(lists[column]), kind)
-        return values, term_scores(values["tf"], values["length"], np.repeat(weights, sizes), mean_length), np.cumsum(sizes)
-
-    found, scores, stops = scored("postings", POSTING)
-    _, tops, block_stops = scored("bounds", BOUND)
-    ids, docs = np.unique(found["doc"], return_inverse=True)
-    loaded, start, block = {}, 0, 0
-    for word, stop, block_stop in zip(lists["word"], stops.tolist(), block_stops.tolist(), strict=True):
-        own, bounds = docs[start:stop], tops[block:block_stop]
-        ends = np.append(own[BLOCK - 1 : -1 : BLOCK], own[-1]) if len(bounds) > 1 else own[-1:]
-        loaded[word] = Postings(own, scores[start:stop], ends, bounds, float(bounds.max()))
-        start, block = stop, block_stop
-    return ids, loaded
-
-
-def block_max_wand(lists: list[Postings], n_docs: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The `k` best documents of one shard and their scores, best first; ties go to the smaller document.
-
-    The weightiest words pick `k` documents whose scores set the floor. Pivots are the documents
-    whose words could together reach it. Words too light to lift a document there by themselves
-    only decide between pivots, which get fewer with each word: its block bounds rule out some,
-    its postings more.
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of several runs, one run after another."""
+    ends = sizes.cumsum()
+    return np.arange(sizes.sum()) + np.repeat(starts - ends + sizes, sizes)
+
+
+class Shard:
+    """The postings of a shard by word and by document, and the largest score of frequent words in each block.
+
+    Words are numbered as in `lists` (idf, postings), documents in the order of their ids.
     """
-    lists = sorted(lists, key=lambda x: x.most)
-    reach = list(accumulate(x.most for x in lists))
-    rest, sums = lists[:-HEAVY_WORDS], np.zeros(n_docs)
-    for x in lists[-HEAVY_WORDS:]:
-        x.add_to(sums, 0.0)
-    first, floor = np.flatnonzero(sums > 0), 0.0
-    if len(first) >= k:
-        first = first[sums[first].argsort()[-k:]]
-        floor = (sums[first] + sum(x.score_at(first) for x in rest)).min()
-
-    light = min(bisect_left(reach, floor), len(rest))
-    spare = reach[light - 1] if light else 0.0
-    for x in rest[light:]:
-        x.add_to(sums, floor - (reach[-1] - x.most))
-    pivots = np.flatnonzero(sums >= max(floor - spare, SCORE_STEP))
-    for n in reversed(range(light)):
-        x, short = rest[n], floor - (reach[n - 1] if n else 0.0)
-        if len(x.docs) < LOOKUP_COST * len(pivots):
-            x.add_to(sums, 0.0)
-        else:
-            pivots = pivots[sums[pivots] + x.bound_at(pivots) >= short]
-            sums[pivots] += x.score_at(pivots)
-        pivots = pivots[sums[pivots] >= short]
-    scores = sums[pivots]
+
+    def __init__(self, lists: pd.DataFrame, mean_length: float) -> None:
+        sizes = lists["postings"].map(len).to_numpy(np.int64) // POSTING.itemsize
+        found = np.frombuffer(b"".join(lists["postings"]), POSTING)
+        word = np.repeat(np.arange(len(lists)), sizes)
+        scores = term_scores(found["tf"], found["length"], lists["idf"].to_numpy(float)[word], mean_length)
+        self.ids, docs = np.unique(found["doc"], return_inverse=True)
+        last = np.append((word[1:] != word[:-1]) | (docs[1:] != docs[:-1]), True)  # of repeated ids the last counts
+        word, self.docs, self.scores = word[last], docs[last], scores[last]
+        self.sizes = np.bincount(word, minlength=len(lists))
+        self.stops = self.sizes.cumsum()
+        self.most = np.maximum.reduceat(self.scores, self.stops - self.sizes)
+
+        by_doc = self.docs.argsort(kind="stable")
+        self.doc_words, self.doc_scores = word[by_doc], self.scores[by_doc]
+        self.doc_sizes = np.bincount(self.docs)
+        self.doc_starts = self.doc_sizes.cumsum() - self.doc_sizes
+        self.asked = np.zeros(len(lists), bool)
+
+        blocks = -(-len(self.ids) // BLOCK)
+        frequent = self.sizes >= blocks
+        self.bounds_row = np.where(frequent, frequent.cumsum() - 1, -1)
+        held = frequent[word]
+        block = self.bounds_row[word[held]] * blocks + self.docs[held] // BLOCK
+        first = np.flatnonzero(np.diff(block, prepend=-1))
+        self.bounds = np.zeros((frequent.sum(), blocks))
+        if len(first):
+            self.bounds.ravel()[block[first]] = np.maximum.reduceat(self.scores[held], first)
+
+    def sums(self, words: np.ndarray) -> np.ndarray:
+        """What `words` add to each document, from all their postings."""
+        if not len(words):
+            return np.zeros(len(self.ids))
+        runs = [slice(stop - size, stop) for stop, size in zip(self.stops[words].tolist(), self.sizes[words].tolist(), strict=True)]
+        docs, scores = np.concatenate([self.docs[x] for x in runs]), np.concatenate([self.scores[x] for x in runs])
+        return np.bincount(docs, scores, len(self.ids))
+
+    def asked_scores(self, docs: np.ndarray) -> np.ndarray:
+        """The full scores of `docs` for the words marked in `asked`."""
+        if not len(docs):
+            return np.zeros(0)
+        sizes = self.doc_sizes[docs]
+        at = _runs(self.doc_starts[docs], sizes)
+        return np.add.reduceat(self.doc_scores[at] * self.asked[self.doc_words[at]], sizes.cumsum() - sizes)
+
+    def most_in_blocks(self, words: np.ndarray) -> np.ndarray:
+        """The most that `words` can together add to a document of each block."""
+        rows = self.bounds_row[words]
+        return self.bounds[rows[rows >= 0]].sum(axis=0) + self.most[words[rows < 0]].sum()
+
+
+def block_max_wand(shard: Shard, words: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The `k` best documents of a shard for different `words` and their scores, best first; ties go to the smaller document.
+
+    The weightiest words pick `k` documents whose full scores set the floor. Words too light to
+    lift a document there even together are left out at first. Pivots are the documents that the
+    other words, with the block bounds of the light ones, could bring to the floor; only they
+    get full scores.
+    """
+    words = words[shard.most[words].argsort()]
+    reach = shard.most[words].cumsum()
+    shard.asked[words] = True
+    heavy = len(words) - max(int(shard.sizes[words[::-1]].cumsum().searchsorted(len(shard.ids))), 1)
+    sums, floor = shard.sums(words[heavy:]), SCORE_STEP
+    first = sums.argpartition(-k)[-k:] if len(sums) > k else np.arange(0)
+    if len(first) and sums[first].min() > 0:
+        floor = max(floor, shard.asked_scores(first).min())
+
+    light = min(int(reach.searchsorted(floor)), heavy)
+    if light < heavy:
+        sums += shard.sums(words[light:heavy])
+    rest = words[:light]
+    pivots = np.flatnonzero(sums >= max(floor - (reach[light - 1] if light else 0.0), SCORE_STEP))
+    if light:
+        pivots = pivots[sums[pivots] + shard.most_in_blocks(rest)[pivots // BLOCK] >= floor]
+        if shard.doc_sizes[pivots].sum() < shard.sizes[rest].sum():
+            scores = shard.asked_scores(pivots)
+        else:  # so many pivots that reading the light words' postings is less work
+            scores = (sums + shard.sums(rest))[pivots]
+    else:
+        scores = sums[pivots]
+    shard.asked[words] = False
+    if len(pivots) > k:
+        best = scores >= np.partition(scores, -k)[-k]
+        pivots, scores = pivots[best], scores[best]
     order = np.lexsort((pivots, -scores))[:k]
     return pivots[order], scores[order]
 
@@ -246,27 +239,35 @@ def search(spark: SparkSession, index: str, queries: DataFrame, k: int = TOP_K)
     queries = stage(queries.select("query_id", "words"), "search")
     same = stage(queries.groupBy("words").agg(F.min("query_id").alias("asked")), "search")
     asked = same.select("asked", F.explode(F.array_distinct("words")).alias("word"))
-    words = stage(asked.select("word").distinct(), "search")
     shards = spark.read.parquet(f"{index}/shards")
-    found = stage(shards.join(broadcast_if_small(words, WORD_BYTES), "word"), "search")
+    weights = word_weights(shards, total).join(asked.select("word").distinct(), "word")
+    words = stage(weights.withColumn("number", F.monotonically_increasing_id()), "search")
     parts = -(-max(same.count(), 1) // QUERY_BLOCK)
-    terms = stage(
-        asked.join(word_weights(found, total), "word").withColumn("part", F.pmod(F.xxhash64("asked"), F.lit(parts))), "search"
+    numbered = stage(
+        asked.join(words, "word").groupBy("asked").agg(F.sort_array(F.collect_list("number")).alias("numbers"))
+        .withColumn("asked_part", F.pmod(F.xxhash64("asked"), F.lit(parts))),
+        "search",
+    )
+    lists = shards.join(broadcast_if_small(words, WORD_BYTES), "word").select(
+        "shard", "number", "idf", "postings", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")
     )
-    lists = found.select("shard", "word", "postings", "bounds").join(terms.select("word", "part").distinct(), "word")
-    routed = terms.join(found.select("word", F.col("shard").alias("to_shard")), "word").withColumnRenamed("part", "asked_part")
+    sent = numbered.crossJoin(F.broadcast(shards.select(F.col("shard").alias("to_shard")).distinct()))
 
     def best(lists: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        idf = dict(zip(asked["word"], asked["idf"], strict=True))
-        ids, loaded = load_shard(lists, idf, mean_length)
-        queries = asked.groupby("asked")["word"].agg(list)
-        found = [block_max_wand([loaded[word] for word in words], len(ids), k) for words in queries]
+        if lists.empty or asked.empty:
+            return pd.DataFrame({"asked": [], "doc_id": [], "score": []})
+        lists = lists.sort_values("number", ignore_index=True)
+        shard, numbers, found = Shard(lists, mean_length), lists["number"].to_numpy(), []
+        for wanted in asked["numbers"]:
+            at = np.minimum(numbers.searchsorted(wanted), len(numbers) - 1)
+            at = at[numbers[at] == wanted]
+            found.append(block_max_wand(shard, at, k) if len(at) else (np.zeros(0, int), np.zeros(0)))
         docs, scores = (np.concatenate(x) for x in zip(*found, strict=True))
         return pd.DataFrame({
-            "asked": np.repeat(queries.index, [len(x) for x, _ in found]), "doc_id": ids[docs], "score": scores,
+            "asked": np.repeat(asked["asked"].to_numpy(), [len(x) for x, _ in found]), "doc_id": shard.ids[docs], "score": scores,
         })
 
-    by_shard = lists.groupBy("shard", "part").cogroup(routed.groupBy("to_shard", "asked_part")).applyInPandas(
+    by_shard = lists.groupBy("shard", "part").cogroup(sent.groupBy("to_shard", "asked_part")).applyInPandas(
         best, "asked long, doc_id long, score double"
     )
     rank = F.row_number().over(Window.partitionBy("asked").orderBy(F.desc("score"), "doc_id"))

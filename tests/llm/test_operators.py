@@ -11,13 +11,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skuflow.llm import (
-    decontamination, graph, language, mixing, page_text, personal_data, search, simhash, token_store, toxicity, warc,
+    decontamination, graph, language, mixing, page_text, personal_data, queries, search, simhash, token_store, toxicity, warc,
 )
 
 PROSE = "the quick brown fox jumps over the lazy dog while seven green birds watch from an old stone wall near town"
@@ -187,3 +188,29 @@ def test_search_equals_scoring_every_document(spark, tmp_path):
             if held:
                 scores.append((-sum(search.term_scores(np.array([c[w]]), np.array([c.total()]), idf[w], mean)[0] for w in held), doc))
         assert [r["doc_id"] for r in found if r["query_id"] == query["query_id"]] == [doc for _, doc in sorted(scores)[:5]]
+
+
+def test_similar_documents_share_any_of_the_words(spark, tmp_path):
+    own, shared = [f"own{i}" for i in range(20)], [f"shared{i}" for i in range(20)]
+    texts = [" ".join(own + shared), *[" ".join(shared[: 4 * i]) + " other" * (20 - 4 * i) for i in range(1, 6)], "nothing alike"]
+    docs(spark, *texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.similar_documents(spark, str(tmp_path)).orderBy("rank").collect()
+    assert [(r["query_id"], r["doc_id"]) for r in found] == [(0, 0), (0, 5), (0, 4), (0, 3), (0, 2), (0, 1)]
+
+
+def test_pruned_search_of_long_queries_is_exact():
+    rng = np.random.default_rng(7)
+    held = rng.random((300, 1000)) < rng.uniform(0.002, 0.5, (300, 1)) ** 2
+    held[:, 0] = held[0] = True
+    postings = []
+    for row in held:
+        own = np.zeros(row.sum(), search.POSTING)
+        own["doc"], own["tf"], own["length"] = np.flatnonzero(row), rng.integers(1, 9, row.sum()), 100
+        postings.append(own.tobytes())
+    shard = search.Shard(pd.DataFrame({"idf": np.log(1000 / held.sum(axis=1)) + 0.01, "postings": postings}), 100.0)
+    for doc in range(0, 1000, 10):
+        words = np.flatnonzero(held[:, doc])
+        scores = shard.sums(words)
+        best = np.lexsort((np.arange(1000), -scores))[:10]
+        found, found_scores = search.block_max_wand(shard, words, 10)
+        assert found.tolist() == best.tolist() and found_scores.tolist() == scores[best].tolist()
