@@ -6,9 +6,8 @@ on many different pages of their host are deleted. Pages count as different if t
 blocks of text differ, so that copies of one page count once.
 
 What a site repeats too rarely to count is recognised by its role instead: the element's
-name, or a role, class or id such as ``sidebar`` or ``cookie-notice``. An ``article`` or
-``main`` element marks a page's own text: what lies outside is left out, and nothing inside
-is taken for a template, since articles are copied between pages of a site too.
+name, or a role, class or id such as ``sidebar`` or ``cookie-notice``. All other text stays,
+inside an ``article`` or ``main`` element and outside.
 
 Text comes in blocks (paragraphs, headings, list items, cells ...), with character
 references decoded and white space inside a block turned into one space.
@@ -36,6 +35,8 @@ from skuflow.llm.tables import broadcast_if_small, stage, without
 TEMPLATE_PAGES = 5
 #: Memory that the templates of a page take, about.
 TEMPLATES_ROW_BYTES = 400
+#: The same for one template of a host.
+TEMPLATE_BYTES = 100
 
 #: Elements that never hold text of an article.
 SKIPPED_TAGS = frozenset(
@@ -67,7 +68,7 @@ BOILERPLATE_WORDS = frozenset(
 ASIDE_ARTICLE_WORDS = frozenset("ad advert comment comments related replies reply sponsored".split())
 _WORD = re.compile(r"[A-Z]?[a-z]+")
 
-PARSED_SCHEMA = "longest long, blocks array<struct<text: string, kept: boolean, own: boolean, inside: array<long>>>"
+PARSED_SCHEMA = "longest long, blocks array<string>, subtrees array<struct<hash: long, first: int, last: int>>"
 
 
 @dataclass
@@ -75,19 +76,20 @@ class Element:
     tag: str
     skips: bool
     owns: bool
+    first: int
     digest: xxhash.xxh64 = field(default_factory=xxhash.xxh64)
-    blocks: list[list[int]] = field(default_factory=list)
 
 
 class PageParser(HTMLParser):
-    """Blocks of text of one page, each with the hashes of the subtrees around it."""
+    """Blocks of text of one page that no role rules out, and the subtrees around them: hash, first and last block."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[Element] = []
         self.skipping = self.own = self.silent = 0
         self.text: list[str] = []
-        self.blocks: list[dict] = []
+        self.blocks: list[str] = []
+        self.subtrees: list[tuple[int, int, int]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -99,7 +101,7 @@ class PageParser(HTMLParser):
             self.end_open(ENDS_BEFORE[tag], LIST_TAGS)
         if tag in VOID_TAGS:
             return
-        element = Element(tag, self.is_boilerplate(tag, attrs), tag in ("article", "main"))
+        element = Element(tag, self.is_boilerplate(tag, attrs), tag in ("article", "main"), len(self.blocks))
         element.owns &= not element.skips
         element.digest.update(tag)
         self.open.append(element)
@@ -139,11 +141,10 @@ class PageParser(HTMLParser):
             self.skipping -= element.skips
             self.own -= element.owns
             self.silent -= element.tag in SILENT_TAGS
-            for inside in element.blocks:
-                inside.append(element.digest.intdigest() - (1 << 63))
+            if element.first < len(self.blocks):
+                self.subtrees.append((element.digest.intdigest() - (1 << 63), element.first, len(self.blocks) - 1))
             if self.open:
                 self.open[-1].digest.update(element.digest.digest())
-                self.open[-1].blocks += element.blocks
 
     def handle_data(self, data: str) -> None:
         if not self.silent:
@@ -153,12 +154,10 @@ class PageParser(HTMLParser):
         text, self.text = " ".join("".join(self.text).split()), []
         if not text:
             return
-        block = {"text": text, "kept": not self.skipping, "own": self.own > 0 and not self.skipping, "inside": []}
-        self.blocks.append(block)
+        if not self.skipping:
+            self.blocks.append(text)
         if self.open:
             self.open[-1].digest.update(text.encode("utf-8", "replace"))
-            if not self.own:
-                self.open[-1].blocks.append(block["inside"])
 
     def close(self) -> None:
         super().close()
@@ -166,40 +165,28 @@ class PageParser(HTMLParser):
         self.end_elements(len(self.open))
 
 
-def page_blocks(html: str | None) -> list[dict]:
-    """The blocks of a page in page order: text, whether its role keeps it, whether it is in the
-    page's own part, and the hashes of the subtrees around it (outside the own part)."""
-    parser = PageParser()
-    parser.feed(html or "")
-    parser.close()
-    return parser.blocks
-
-
 def _parse(pages: pd.Series) -> pd.DataFrame:
-    blocks = [page_blocks(html) for html in pages]
-    longest = [max((b["text"] for b in page if b["kept"]), key=len, default="") for page in blocks]
-    return pd.DataFrame({
-        "longest": [xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) - (1 << 63) for text in longest],
-        "blocks": blocks,
-    })
+    parsed = []
+    for html in pages:
+        parser = PageParser()
+        parser.feed(html or "")
+        parser.close()
+        longest = max(parser.blocks, key=len, default="").encode("utf-8", "replace")
+        subtrees = [{"hash": x, "first": first, "last": last} for x, first, last in parser.subtrees]
+        parsed.append((xxhash.xxh64_intdigest(longest) - (1 << 63), parser.blocks, subtrees))
+    return pd.DataFrame(parsed, columns=["longest", "blocks", "subtrees"])
 
 
 def site_templates(parsed: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
-    """(page_id, templates): the recurring subtrees of each page whose text they could be taken for.
-
-    Subtrees are counted on all pages; a page with an own part leaves out the rest anyway.
-    """
-    subtrees = parsed.select(
-        "page_id", "host", "longest", F.exists("blocks", lambda b: b["own"]).alias("has_own"), F.explode(F.array_distinct(F.flatten("blocks.inside"))).alias("subtree")
-    )
+    """(page_id, templates): the subtrees of each page that recur on its host."""
+    subtrees = parsed.select("page_id", "host", "longest", F.explode(F.array_distinct("subtrees.hash")).alias("subtree"))
     recurring = (
         subtrees.groupBy("host", "subtree", "longest").agg(F.lit(1).alias("page"))
         .groupBy("host", "subtree").agg(F.count("page").alias("pages"))
         .where(F.col("pages") >= template_pages).select("host", "subtree")
     )
-    return subtrees.where("not has_own").join(stage(recurring, "templates"), ["host", "subtree"]).groupBy("page_id").agg(
-        F.collect_set("subtree").alias("templates")
-    )
+    recurring = broadcast_if_small(stage(recurring, "templates"), TEMPLATE_BYTES)
+    return subtrees.join(recurring, ["host", "subtree"]).groupBy("page_id").agg(F.collect_set("subtree").alias("templates"))
 
 
 def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
@@ -209,15 +196,15 @@ def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> Data
     parse = F.pandas_udf(_parse, PARSED_SCHEMA)
     parsed = stage(
         pages.withColumn("_parsed", parse("html")).select(
-            "page_id", F.struct(*rest).alias("page"), host.alias("host"), "_parsed.longest", "_parsed.blocks"
+            "page_id", F.struct(*rest).alias("page"), host.alias("host"), "_parsed.longest", "_parsed.blocks", "_parsed.subtrees"
         ),
         "pages",
     )
     templates = stage(site_templates(parsed, template_pages), "templates")
     found = parsed.join(broadcast_if_small(templates, TEMPLATES_ROW_BYTES), "page_id", "left")
-    has_own = F.exists("blocks", lambda b: b["own"])
-    kept = F.filter("blocks", lambda b: F.when(has_own, b["own"]).otherwise(
-        b["kept"] & ~F.coalesce(F.arrays_overlap(b["inside"], "templates"), F.lit(False))
-    ))
-    text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n")
+    deleted = F.filter("subtrees", lambda x: F.array_contains("templates", x["hash"]))
+    deleted = F.flatten(F.transform(deleted, lambda x: F.sequence(x["first"], x["last"])))
+    numbers = F.filter(F.sequence(F.lit(0), F.size("blocks")), lambda n: n < F.size("blocks"))
+    kept = F.array_except(numbers, F.coalesce(deleted, F.array().cast("array<int>")))
+    text = F.array_join(F.transform(kept, lambda n: F.get("blocks", n)), "\n\n")
     return found.select("page.*", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
