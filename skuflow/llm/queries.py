@@ -1,7 +1,7 @@
 """The corpus operators applied to the landed tables of a folder.
 
 Each function takes ``(spark, data_dir)``, reads whole tables (``documents``, ``labels``,
-``benchmark`` or ``pages`` as Parquet) and returns one row per document or page, or per
+``benchmark``, ``embeddings`` or ``pages`` as Parquet) and returns one row per document or page, or per
 match. Files that an operator writes on the way go to the shared checkpoint folder.
 """
 
@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skuflow.llm import (
-    decontamination, language, mixing, page_text, personal_data, search, simhash, token_store, toxicity, warc,
+    decontamination, fill_in_middle, language, mixing, page_text, personal_data, search, simhash, token_counts,
+    token_store, toxicity, vector_codes, warc,
 )
 from skuflow.llm.tables import in_training_part
 from skuflow.plans.pipeline import new_work_folder
@@ -90,3 +91,22 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of documents by SimHash: doc_id, fingerprint, component_id."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as a short code: vec_id, code, error, label_error and codebooks_sha256."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"), "label")
+    coded, books = vector_codes.compress_vectors(vectors)
+    return vector_codes.with_label_errors(coded).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256")
+    )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each document: doc_id, n_bytes, n_tokens and over_limit."""
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"))
+
+
+def infilling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents rearranged to train infilling: doc_id, n, form, prefix_chars, middle_chars and digests of output and restored text."""
+    return fill_in_middle.rearrange(read_table(spark, data_dir, "documents"))
