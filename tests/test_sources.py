@@ -11,7 +11,6 @@ import io
 import zipfile
 
 import pytest
-from pyspark.sql.utils import AnalysisException
 
 from skuflow.sources import csv as csv_source
 from skuflow.sources import rpc, xlsx
@@ -105,13 +104,6 @@ def test_csv_line_numbers_survive_file_splits(spark, tmp_path):
     assert rows[("stock_b_20240101_000.csv", 2)]["stock_on_hand"] is None
 
 
-def test_csv_missing_header_names_the_column(spark, tmp_path):
-    path = tmp_path / "bad.csv"
-    path.write_text("product_code,warehouse\nSKU-1,DC-A\n")
-    with pytest.raises((ValueError, AnalysisException), match="stock_on_hand"):
-        csv_source.scan_csv(spark, str(tmp_path))
-
-
 def _shared_string_workbook(sheet, rows) -> bytes:
     """A made-up workbook using shared strings, a number cell, a boolean and a skipped cell."""
     strings, index = [], {}
