@@ -50,6 +50,22 @@ def latest_responses(pages: DataFrame) -> DataFrame:
     return pages.withColumn("_pick", F.row_number().over(w)).where("_pick = 1").drop("_pick")
 
 
+def failed_responses(pages: DataFrame) -> DataFrame:
+    """The latest responses that hold no products: req_offset, page_id, fetched_at and message.
+
+    A response fails if it has an error member, is no JSON or has no result array. The
+    message is the error member's own text, null if it has none.
+    """
+    body = F.try_parse_json("body")
+    answer = latest_responses(pages.select("req_offset", "page_id", "fetched_at", "body")).select(
+        "req_offset", "page_id", "fetched_at",
+        F.try_variant_get(body, "$.error", "string").isNotNull().alias("has_error"),
+        F.try_variant_get(body, "$.result", "array<variant>").isNotNull().alias("has_result"),
+        F.try_variant_get(body, "$.error.message", "string").alias("message"),
+    )
+    return answer.where("has_error OR NOT has_result").select("req_offset", "page_id", "fetched_at", "message")
+
+
 def _checked_result(envelope: Column, req_offset: Column) -> Column:
     """The result array, or a job failure with the error member's message.
 

@@ -79,11 +79,15 @@ def bind_sources(catalog: DataFrame, sales: DataFrame, inventory: DataFrame) ->
     return RawSources(catalog, sales, inventory)
 
 
-def load_sources(spark: SparkSession, data_dir: str) -> RawSources:
-    """Bind the landed catalog pages, sales sheet rows and stock counts of a data folder."""
+def load_sources(spark: SparkSession, data_dir: str, pages: DataFrame | None = None) -> RawSources:
+    """Bind the landed catalog pages, sales sheet rows and stock counts of a data folder.
+
+    `pages`, if given, replaces the folder's catalog responses.
+    """
     from skuflow.sources.rpc import scan_rpc_responses
 
-    pages = read_table(spark, data_dir, PAGES_TABLE)
+    if pages is None:
+        pages = read_table(spark, data_dir, PAGES_TABLE)
     catalog = scan_rpc_responses(pages)
     sales = read_table(spark, data_dir, SALES_TABLE)
     inventory = read_table(spark, data_dir, STOCK_TABLE)
