@@ -1,6 +1,6 @@
 """Column expressions used by the cleaners, rollups and renderers."""
 
-from skuflow.functions.dates import calendar_columns, parse_date, quarter_label, utc_date, year_month
+from skuflow.functions.dates import calendar_columns, file_date, parse_date, quarter_label, utc_date, year_month
 from skuflow.functions.numbers import (
     exact,
     money_total,
@@ -28,6 +28,7 @@ __all__ = [
     "MISSING_VALUE_TOKENS",
     "calendar_columns",
     "exact",
+    "file_date",
     "fill_label",
     "is_missing_token",
     "money_total",

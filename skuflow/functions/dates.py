@@ -27,6 +27,12 @@ def parse_date(c: Column | str) -> Column:
     )
 
 
+def file_date(name: Column | str) -> Column:
+    """The date (yyyyMMdd) in an export or count file's name; null without a valid one."""
+    digits = F.regexp_extract(col_of(name), r"(?<![0-9])([0-9]{8})(?![0-9])", 1)
+    return F.try_to_timestamp(digits, F.lit("yyyyMMdd")).cast("date")
+
+
 def year_month(d: Column | str) -> Column:
     """'yyyy-MM' label of a date."""
     return F.date_format(col_of(d), "yyyy-MM")

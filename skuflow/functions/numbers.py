@@ -78,14 +78,24 @@ def round_decimal_to_double(c: Column, places: int = 2) -> Column:
     return positive_zero(F.bround(c, places).cast("double"))
 
 
-def money_total(c: Column | str, places: int = 2, zero_when_empty: bool = True) -> Column:
-    """Exact sum of non-null values rounded half to even; 0 (or null) when none."""
-    total = F.sum(exact(c))
-    if zero_when_empty:
-        total = F.coalesce(total, F.lit(0).cast(f"decimal({SUM_PRECISION},{SUM_SCALE})"))
+def money_total(c: Column | str, places: int | None = 2, zero_when_empty: bool = True) -> Column:
+    """Exact sum of non-null values rounded half to even (not at all if places is None); 0 (or null) when none."""
+    total = exact_total(F.sum(exact(c))) if zero_when_empty else F.sum(exact(c))
     return rounded_total(total, F.sum(beyond_exact(c)), places)
 
 
+def exact_total(c: Column | str) -> Column:
+    """An exact sum, 0 when there was nothing to add."""
+    return F.coalesce(col_of(c), F.lit(0).cast(f"decimal({SUM_PRECISION},{SUM_SCALE})"))
+
+
+def exact_product(price: Column | str, units: Column | str) -> Column:
+    """A price times an exact number of units as an exact decimal; null where the product is too large for one."""
+    fits = (F.abs(col_of(price)) < 1e9) & (F.abs(col_of(units)) < 1e15)
+    product = F.when(fits, col_of(price)).cast("decimal(17,7)") * F.when(fits, col_of(units)).cast("decimal(21,5)")
+    return product.cast(f"decimal({SUM_PRECISION},{SUM_SCALE})")
+
+
 def safe_divide(num: Column, den: Column) -> Column:
     """num / den as a double, null when either is null or den is 0."""
     return F.try_divide(num.cast("double"), F.when(den != 0, den.cast("double")))

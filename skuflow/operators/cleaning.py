@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skuflow.functions import (
@@ -22,6 +22,7 @@ from skuflow.functions import (
     parse_dirty_number,
     parse_flag,
     parse_number,
+    positive_zero,
     round_half_even,
 )
 from skuflow.sources.tables import (
@@ -51,7 +52,7 @@ INVENTORY_COLUMNS = (
 )
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key in `order`; null keys form one group."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == 1).drop("_first")
@@ -99,17 +100,21 @@ def drop_returns(sales: DataFrame) -> DataFrame:
     return sales.where(F.col("units_sold").isNull() | (F.col("units_sold") >= 0))
 
 
+def only_returns(sales: DataFrame) -> DataFrame:
+    """The rows that :func:`drop_returns` drops."""
+    return sales.where(F.col("units_sold") < 0)
+
+
 def repaired_gross(units: str = "units_sold", price: str = "unit_price",
                    gross: str = "gross_revenue"):
     """A missing gross revenue becomes units x price rounded to cents; present values stay."""
-    return F.coalesce(F.col(gross), round_half_even(F.col(units) * F.col(price)))
+    return positive_zero(F.coalesce(F.col(gross), round_half_even(F.col(units) * F.col(price))))
 
 
 def repaired_net(gross_col, net: str = "net_revenue", discount: str = "discount_pct"):
     """A missing net revenue becomes gross x (1 - discount) rounded; a null discount counts as 0."""
-    return F.coalesce(
-        F.col(net), round_half_even(gross_col * (F.lit(1.0) - F.coalesce(F.col(discount), F.lit(0.0))))
-    )
+    repaired = round_half_even(gross_col * (F.lit(1.0) - F.coalesce(F.col(discount), F.lit(0.0))))
+    return positive_zero(F.coalesce(F.col(net), repaired))
 
 
 def repair_revenues(sales: DataFrame) -> DataFrame:
@@ -120,7 +125,16 @@ def repair_revenues(sales: DataFrame) -> DataFrame:
 
 def clean_sales(raw: DataFrame, keep_position: bool = False) -> DataFrame:
     """Clean sales rows, one per transaction id (the first in export order after returns)."""
-    typed = repair_revenues(drop_returns(parse_sales(raw)))
+    return _first_of_transactions(drop_returns(parse_sales(raw)), keep_position)
+
+
+def clean_returns(raw: DataFrame) -> DataFrame:
+    """Returns, cleaned as sales are: one row per transaction id, the first in export order."""
+    return _first_of_transactions(only_returns(parse_sales(raw)))
+
+
+def _first_of_transactions(typed: DataFrame, keep_position: bool = False) -> DataFrame:
+    typed = repair_revenues(typed)
     labelled = typed.withColumns(calendar_columns("sale_date"))
     first = keep_first(labelled, ["transaction_id"], list(SALES_POSITION))
     cols = list(SALES_COLUMNS) + (list(SALES_POSITION) if keep_position else [])

@@ -15,7 +15,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skuflow.functions import exact, money_total
+from skuflow.functions import exact, money_total, safe_divide
+from skuflow.functions.numbers import beyond_exact, exact_product, exact_total, rounded_total
 
 DEFAULT_TOP_N = 10
 
@@ -61,7 +62,7 @@ def top_products(products: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
 
 def plain_mean(c: str) -> Column:
     """Mean of non-null values from an exact sum; null when there are none."""
-    return F.try_divide(F.sum(exact(c)).cast("double"), F.when(F.count(c) > 0, F.count(c)))
+    return F.try_divide(money_total(c, places=None), F.when(F.count(c) > 0, F.count(c)))
 
 
 def margin_by_subcategory(products: DataFrame) -> DataFrame:
@@ -69,6 +70,76 @@ def margin_by_subcategory(products: DataFrame) -> DataFrame:
     return products.groupBy("subcategory").agg(plain_mean("gross_margin_pct").alias("avg_gross_margin_pct"))
 
 
+def _sums(name: str, value: Column) -> list[Column]:
+    """Mergeable sums of a value: the exact one, and that of values too large for it."""
+    return [F.sum(exact(value)).alias(f"{name}_sum"), F.sum(beyond_exact(value)).alias(f"{name}_beyond")]
+
+
+def label_partials(sales: DataFrame, label: str) -> DataFrame:
+    """Clean sales summed per `label` and product, before the catalog is joined.
+
+    So that join sees one row per label and product, however many sales a product has.
+    """
+    costable = F.col("net_revenue").isNotNull() & F.col("units_sold").isNotNull()
+    return sales.groupBy(label, "product_code").agg(
+        *_sums("net", F.col("net_revenue")),
+        *_sums("costable", F.when(costable, F.col("net_revenue"))),
+        *_sums("units", F.when(costable, F.col("units_sold"))),
+    )
+
+
+def revenue_by_label(sales: DataFrame, catalog: DataFrame, label: str) -> DataFrame:
+    """Net revenue of all clean sales per `label`, attached to the catalog but orphans included."""
+    known = label_partials(sales, label).join(catalog.select("product_code"), "product_code", "left")
+    return known.groupBy(label).agg(
+        rounded_total(exact_total(F.sum("net_sum")), F.sum("net_beyond")).alias("net_revenue")
+    )
+
+
+def monthly_category_margin(sales: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Net revenue, cost and gross margin of all clean sales per sale month and product category.
+
+    Margins count only sales whose revenue, units and unit cost are known (costed_revenue), so
+    sales of unknown cost never look like pure margin.
+    """
+    costs = catalog.select("product_code", "category", "unit_cost")
+    joined = label_partials(sales, "sale_year_month").join(costs, "product_code", "left")
+    units = F.coalesce(F.col("units_sum").cast("double"), F.lit(0.0)) + F.coalesce("units_beyond", F.lit(0.0))
+    exact_cost = F.when(F.col("units_beyond").isNull(), exact_product("unit_cost", "units_sum"))
+    costed = F.col("unit_cost").isNotNull()
+    has_units = F.col("units_sum").isNotNull() | F.col("units_beyond").isNotNull()
+    sums = joined.groupBy("sale_year_month", "category").agg(
+        exact_total(F.sum("net_sum")).alias("net"), F.sum("net_beyond").alias("net_beyond"),
+        exact_total(F.sum(F.when(costed, F.col("costable_sum")))).alias("revenue"),
+        F.sum(F.when(costed, F.col("costable_beyond"))).alias("revenue_beyond"),
+        exact_total(F.sum(exact_cost)).alias("cost"),
+        F.sum(F.when(exact_cost.isNull() & costed & has_units, F.col("unit_cost") * units)).alias("cost_beyond"),
+    )
+    either = F.coalesce("revenue_beyond", "cost_beyond").isNotNull()
+    margin_beyond = F.coalesce("revenue_beyond", F.lit(0.0)) - F.coalesce("cost_beyond", F.lit(0.0))
+    margins = sums.select(
+        "sale_year_month", "category",
+        rounded_total(F.col("net"), F.col("net_beyond")).alias("net_revenue"),
+        rounded_total(F.col("revenue"), F.col("revenue_beyond")).alias("costed_revenue"),
+        rounded_total(F.col("cost"), F.col("cost_beyond")).alias("cost_usd"),
+        rounded_total(F.col("revenue") - F.col("cost"), F.when(either, margin_beyond)).alias("gross_margin_usd"),
+    )
+    share = safe_divide(F.col("gross_margin_usd"), F.col("costed_revenue")) * 100
+    return margins.withColumn("gross_margin_pct", share)
+
+
+def sales_rep_performance(sales: DataFrame) -> DataFrame:
+    """Sales representatives ranked by net revenue, with their transactions and mean discount.
+
+    Names count as they are typed; sales without a name are one group.
+    """
+    per_rep = sales.groupBy("sales_rep").agg(
+        money_total("net_revenue").alias("net_revenue"), F.count("transaction_id").alias("transactions"),
+        plain_mean("discount_pct").alias("avg_discount_pct"),
+    )
+    return with_rank(per_rep, [F.desc("net_revenue"), F.asc_nulls_last("sales_rep")])
+
+
 def monthly_revenue(transactions: DataFrame) -> DataFrame:
     """Net revenue of all clean transactions per sale month, orphans included, by month."""
     return (

@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from skuflow.functions import (
     exact,
+    file_date,
     is_missing_token,
+    money_total,
     null_missing_tokens,
     parse_dirty_number,
     round_decimal_to_double,
+    safe_divide,
     utc_date,
+    year_month,
 )
-from skuflow.functions.numbers import SUM_PRECISION, SUM_SCALE
-
-_DEC = f"decimal({SUM_PRECISION},{SUM_SCALE})"
+from skuflow.functions.numbers import beyond_exact, exact_total, rounded_total
 
 
 def _sql_text(value: str) -> str:
@@ -100,7 +102,8 @@ def match_coverage(products: DataFrame) -> DataFrame:
 
 def _sales_per_code(sales: DataFrame) -> DataFrame:
     return sales.groupBy("product_code").agg(
-        F.count(F.lit(1)).alias("sales_rows"), F.sum(exact("net_revenue")).alias("_net")
+        F.count(F.lit(1)).alias("sales_rows"), F.sum(exact("net_revenue")).alias("_net"),
+        F.sum(beyond_exact("net_revenue")).alias("_beyond"),
     )
 
 
@@ -112,8 +115,7 @@ def orphan_sales(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     per_code = _sales_per_code(sales)
     orphans = per_code.join(catalog.select("product_code"), "product_code", "left_anti")
     return orphans.select(
-        "product_code", "sales_rows",
-        round_decimal_to_double(F.coalesce(F.col("_net"), F.lit(0).cast(_DEC))).alias("net_revenue"),
+        "product_code", "sales_rows", rounded_total(exact_total("_net"), F.col("_beyond")).alias("net_revenue")
     )
 
 
@@ -122,24 +124,77 @@ def revenue_reconciliation(sales: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Per code, revenue is rounded to cents as the product table and the orphan report
     round it; only that rounding separates the two sides, so |difference| is at most half
-    a cent per rollup group.
+    a cent per rollup group. Revenues too large for exact sums are added as they are.
     """
     per_code = _sales_per_code(sales)
     known = catalog.select("product_code", F.lit(True).alias("_in_catalog"))
     flagged = per_code.join(known, "product_code", "left")
-    rounded = F.bround(F.coalesce(F.col("_net"), F.lit(0).cast(_DEC)), 2)
-    zero = F.lit(0).cast(_DEC)
+    cents = F.bround(exact_total("_net"), 2)
+    sides = {"p": F.col("_in_catalog").isNotNull(), "o": F.col("_in_catalog").isNull()}
     sums = flagged.agg(
-        F.coalesce(F.sum(F.when(F.col("_in_catalog"), rounded)), zero).alias("p"),
-        F.coalesce(F.sum(F.when(F.col("_in_catalog").isNull(), rounded)), zero).alias("o"),
-        F.coalesce(F.sum("_net"), zero).alias("t"),
+        *[exact_total(F.sum(F.when(own, cents))).alias(side) for side, own in sides.items()],
+        *[F.sum(F.when(own, F.col("_beyond"))).alias(f"{side}_beyond") for side, own in sides.items()],
+        F.bround(exact_total(F.sum("_net")), 2).alias("t"),
+    )
+    beyond = F.when(
+        F.coalesce("p_beyond", "o_beyond").isNotNull(),
+        F.coalesce("p_beyond", F.lit(0.0)) + F.coalesce("o_beyond", F.lit(0.0)),
     )
-    t = F.bround(F.col("t"), 2)
     return sums.select(
-        round_decimal_to_double(F.col("p")).alias("product_net_revenue"),
-        round_decimal_to_double(F.col("o")).alias("orphan_net_revenue"),
-        round_decimal_to_double(t).alias("transaction_net_revenue"),
-        round_decimal_to_double(F.col("p") + F.col("o") - t).alias("difference"),
+        rounded_total(F.col("p"), F.col("p_beyond")).alias("product_net_revenue"),
+        rounded_total(F.col("o"), F.col("o_beyond")).alias("orphan_net_revenue"),
+        rounded_total(F.col("t"), beyond).alias("transaction_net_revenue"),
+        round_decimal_to_double(F.col("p") + F.col("o") - F.col("t")).alias("difference"),
+    )
+
+
+def returns_by_product(returns: DataFrame, sales: DataFrame) -> DataFrame:
+    """Units and revenue returned per product code, beside its clean sales; a null code is one group.
+
+    `returns` are cleaned like sales. Sheets write refunds with or without a minus sign, so
+    signs are ignored.
+    """
+    returned = returns.groupBy("product_code").agg(
+        F.count(F.lit(1)).alias("return_rows"),
+        money_total(F.abs("units_sold"), places=None).alias("returned_units"),
+        exact_total(F.sum(exact(F.abs("net_revenue")))).alias("_refunded"),
+        F.sum(beyond_exact(F.abs("net_revenue"))).alias("_refunded_beyond"),
+    )
+    sold = sales.groupBy(F.col("product_code").alias("_code")).agg(
+        money_total("units_sold", places=None).alias("_units"), F.sum(exact("net_revenue")).alias("_net"),
+        F.sum(beyond_exact("net_revenue")).alias("_net_beyond"),
+    )
+    left_beyond = F.when(
+        F.coalesce("_net_beyond", "_refunded_beyond").isNotNull(),
+        F.coalesce("_net_beyond", F.lit(0.0)) - F.coalesce("_refunded_beyond", F.lit(0.0)),
+    )
+    return returned.join(sold, F.col("product_code").eqNullSafe(F.col("_code")), "left").select(
+        "product_code", "return_rows", "returned_units",
+        rounded_total(F.col("_refunded"), F.col("_refunded_beyond")).alias("refunded_revenue"),
+        safe_divide(F.col("returned_units"), F.col("_units")).alias("return_rate"),
+        rounded_total(exact_total("_net") - F.col("_refunded"), left_beyond).alias("revenue_after_returns"),
+    )
+
+
+def late_sales_by_export(sales: DataFrame) -> DataFrame:
+    """How much the exports of each month restate earlier months: rows, revenue and months of late sales.
+
+    `sales` are clean sales rows with the file they were kept from. A sale is late when its
+    month is before that of its file.
+    """
+    months = sales.select("sale_year_month", "net_revenue", year_month(file_date("source_file")).alias("export_month"))
+    late = F.coalesce(F.col("sale_year_month") < F.col("export_month"), F.lit(False))
+    # Rows of one export and sale month are late together, so few rows are left for the second step.
+    per_month = months.groupBy("export_month", "sale_year_month").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(exact("net_revenue")).alias("net"),
+        F.sum(beyond_exact("net_revenue")).alias("beyond"),
+    )
+    return per_month.groupBy("export_month").agg(
+        F.sum("rows").alias("sales_rows"),
+        F.coalesce(F.sum(F.when(late, F.col("rows"))), F.lit(0)).alias("late_rows"),
+        rounded_total(exact_total(F.sum(F.when(late, F.col("net")))), F.sum(F.when(late, F.col("beyond")))).alias("late_net_revenue"),
+        F.count_if(late).alias("restated_months"),
+        F.min(F.when(late, F.col("sale_year_month"))).alias("earliest_month"),
     )
 
 

@@ -510,6 +510,96 @@ FROM sales_kept WHERE transaction_id IS NOT NULL
 GROUP BY transaction_id HAVING count(*) > 1"""
 
 # Query name -> DuckDB statement of its result.
+_FILE_DATE = "CAST(TRY_STRPTIME(nullif(regexp_extract(source_file, '(^|[^0-9])([0-9]{8})([^0-9]|$)', 2), ''), '%Y%m%d') AS DATE)"
+
+MONTHLY_CATEGORY_MARGIN_SQL = _with_all(f"""
+, priced AS (
+  SELECT *, CASE WHEN units_sold IS NOT NULL AND unit_cost IS NOT NULL THEN net_revenue END AS costed
+  FROM unified_transactions
+),
+months AS (
+  SELECT sale_year_month, category, {_money('net_revenue')} AS net_revenue, {_money('costed')} AS costed_revenue,
+         {_money('CASE WHEN costed IS NOT NULL THEN unit_cost * units_sold END')} AS cost_usd,
+         CAST(round_even(coalesce(sum(CAST(costed AS {_DEC})), 0)
+           - coalesce(sum(CAST(CASE WHEN costed IS NOT NULL THEN unit_cost * units_sold END AS {_DEC})), 0), 2) AS DOUBLE) AS gross_margin_usd
+  FROM priced GROUP BY ALL
+)
+SELECT *, gross_margin_usd / nullif(costed_revenue, 0) * 100 AS gross_margin_pct FROM months""")
+
+SALES_REP_PERFORMANCE_SQL = "WITH " + SALES_CTE + f""",
+reps AS (
+  SELECT sales_rep, {_money('net_revenue')} AS net_revenue, count(transaction_id) AS transactions,
+         {_mean('discount_pct')} AS avg_discount_pct
+  FROM sales_clean GROUP BY sales_rep
+)
+SELECT CAST(row_number() OVER (ORDER BY net_revenue DESC, sales_rep NULLS LAST) AS INTEGER) AS rank,
+       sales_rep, net_revenue, transactions, avg_discount_pct
+FROM reps ORDER BY rank"""
+
+LATE_SALES_BY_EXPORT_SQL = "WITH " + SALES_CTE + f""",
+dated AS (
+  SELECT *, strftime({_FILE_DATE}, '%Y-%m') AS export_month FROM sales_positioned
+),
+late AS (SELECT * FROM dated WHERE sale_year_month < export_month)
+SELECT d.export_month, count(*) AS sales_rows,
+       (SELECT count(*) FROM late l WHERE l.export_month = d.export_month) AS late_rows,
+       (SELECT {_money('net_revenue')} FROM late l WHERE l.export_month = d.export_month) AS late_net_revenue,
+       (SELECT count(DISTINCT sale_year_month) FROM late l WHERE l.export_month = d.export_month) AS restated_months,
+       (SELECT min(sale_year_month) FROM late l WHERE l.export_month = d.export_month) AS earliest_month
+FROM dated d GROUP BY d.export_month"""
+
+RETURNS_BY_PRODUCT_SQL = "WITH " + SALES_CTE + f""",
+returns_priced AS (
+  SELECT *, coalesce(gross_revenue, {_round('units_sold * unit_price')}) AS gross FROM sales_typed WHERE units_sold < 0
+),
+first_returns AS (
+  SELECT product_code, -units_sold AS units,
+         abs(coalesce(net_revenue, {_round('gross * (1 - coalesce(discount_pct, 0))')})) AS refund
+  FROM returns_priced QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY source_file, sheet_row) = 1
+),
+returned AS (
+  SELECT product_code, count(*) AS return_rows, sum(units) AS returned_units, coalesce(sum(CAST(refund AS {_DEC})), 0) AS refunded
+  FROM first_returns GROUP BY product_code
+),
+sold AS (
+  SELECT product_code, sum(units_sold) AS units, coalesce(sum(CAST(net_revenue AS {_DEC})), 0) AS net FROM sales_clean GROUP BY product_code
+)
+SELECT r.product_code, return_rows, returned_units, CAST(round_even(refunded, 2) AS DOUBLE) AS refunded_revenue,
+       returned_units / nullif(units, 0) AS return_rate,
+       CAST(round_even(coalesce(net, 0) - refunded, 2) AS DOUBLE) AS revenue_after_returns
+FROM returned r LEFT JOIN sold s ON r.product_code IS NOT DISTINCT FROM s.product_code"""
+
+_LATEST_COUNTS = """
+latest_counts AS (
+  SELECT * FROM inventory_positioned
+  QUALIFY row_number() OVER (PARTITION BY product_code, warehouse ORDER BY source_file DESC, line_no DESC) = 1
+)"""
+
+PURCHASE_PLAN_SQL = ALL_CTE + "," + _LATEST_COUNTS + f""",
+needed AS (
+  SELECT product_code, count(*) AS sites, coalesce(sum(reorder_qty), 0) AS order_qty
+  FROM latest_counts WHERE below_reorder GROUP BY product_code
+)
+SELECT product_code, supplier, product_name, is_active, sites, order_qty, {_round('order_qty * unit_cost')} AS order_cost
+FROM needed JOIN catalog USING (product_code)"""
+
+_BAD_NUMBERS = " OR ".join(f"({_tok(c)} IS NOT NULL AND {_dirty(_tok(c))} IS NULL)" for c in _SALES_NUMBERS)
+
+QUARANTINE_SALES_SQL = ALL_CTE + f""",
+unreadable AS (SELECT DISTINCT source_file, sheet_row FROM sales_sheet_rows WHERE {_BAD_NUMBERS}),
+checked AS (
+  SELECT DISTINCT source_file, sheet_row, transaction_id, concat_ws('|',
+    CASE WHEN product_code IS NULL OR product_code NOT IN (SELECT product_code FROM catalog WHERE product_code IS NOT NULL) THEN 'product' END,
+    CASE WHEN sale_date IS NULL THEN 'date' END,
+    CASE WHEN (source_file, sheet_row) IN (SELECT (source_file, sheet_row) FROM unreadable) THEN 'number' END,
+    CASE WHEN discount_pct < 0 OR discount_pct > 1 THEN 'discount' END,
+    CASE WHEN abs(gross_revenue - {_round('units_sold * unit_price')}) > 0.015
+           OR abs(net_revenue - {_round('gross_revenue * (1 - discount_pct)')}) > 0.015 THEN 'revenue' END) AS reasons
+  FROM sales_kept
+)
+SELECT * FROM checked WHERE reasons <> ''"""
+
+
 DUCKDB_SQL = {
     "scan_rpc_responses": SCAN_RPC_RESPONSES_SQL,
     "extract_all": EXTRACT_ALL_SQL,
@@ -571,4 +661,10 @@ DUCKDB_SQL = {
     "dataset_row_counts": DATASET_ROW_COUNTS_SQL,
     "cleaning_report": CLEANING_REPORT_SQL,
     "resent_transactions": RESENT_TRANSACTIONS_SQL,
+    "monthly_category_margin": MONTHLY_CATEGORY_MARGIN_SQL,
+    "sales_rep_performance": SALES_REP_PERFORMANCE_SQL,
+    "late_sales_by_export": LATE_SALES_BY_EXPORT_SQL,
+    "returns_by_product": RETURNS_BY_PRODUCT_SQL,
+    "purchase_plan": PURCHASE_PLAN_SQL,
+    "quarantine_sales": QUARANTINE_SALES_SQL,
 }

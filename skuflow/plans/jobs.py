@@ -8,13 +8,14 @@ caller decides the action (display, write, count).
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skuflow import functions as fx
-from skuflow.operators import cleaning, dashboard, lookup, quality, rollups
+from skuflow.operators import changes, cleaning, dashboard, lookup, purchasing, quality, rollups
 from skuflow.operators import products as product_ops
 from skuflow.plans import pipeline
 from skuflow.sources import tables
@@ -379,12 +380,24 @@ def margin_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue per sale month over all clean transactions."""
-    return dashboard.monthly_revenue(clean_sales(spark, data_dir))
+    revenue = dashboard.revenue_by_label(clean_sales(spark, data_dir), clean_catalog(spark, data_dir), "sale_year_month")
+    return revenue.orderBy(F.asc_nulls_last("sale_year_month"))
 
 
 def revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue per region over all clean transactions."""
-    return dashboard.revenue_by_region(clean_sales(spark, data_dir))
+    revenue = dashboard.revenue_by_label(clean_sales(spark, data_dir), clean_catalog(spark, data_dir), "region")
+    return revenue.orderBy(F.desc("net_revenue"), F.asc_nulls_last("region"))
+
+
+def monthly_category_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net revenue, cost and gross margin per sale month and product category."""
+    return dashboard.monthly_category_margin(clean_sales(spark, data_dir), clean_catalog(spark, data_dir))
+
+
+def sales_rep_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales representatives ranked by net revenue."""
+    return dashboard.sales_rep_performance(clean_sales(spark, data_dir))
 
 
 def inventory_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -456,6 +469,53 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.revenue_reconciliation(clean_sales(spark, data_dir), clean_catalog(spark, data_dir))
 
 
+def returns_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and revenue returned per product, which cleaning drops."""
+    return quality.returns_by_product(cleaning.clean_returns(_sales_raw(spark, data_dir)), clean_sales(spark, data_dir))
+
+
+def late_sales_by_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each month's exports restate earlier months."""
+    return quality.late_sales_by_export(_sales_with_position(spark, data_dir))
+
+
+def products_as_of(spark: SparkSession, data_dir: str, last_day: dt.date) -> DataFrame:
+    """Unified products from the whole catalog and the sales and stock files dated up to `last_day`.
+
+    Files without a date in their name count as later.
+    """
+    landed = fx.file_date("source_file") <= F.lit(last_day)
+    return product_ops.merge_all(
+        clean_catalog(spark, data_dir),
+        cleaning.clean_sales(_sales_raw(spark, data_dir).where(landed), keep_position=True),
+        cleaning.clean_inventory(_stock_raw(spark, data_dir).where(landed)),
+    )
+
+
+# The last day of the files behind the snapshot that the current products are compared with.
+COMPARED_DAY = dt.date(2025, 12, 28)
+
+
+def compare_snapshots(spark: SparkSession, data_dir: str, last_day: dt.date = COMPARED_DAY) -> DataFrame:
+    """Products that changed since the files of `last_day`, and in which columns."""
+    changed = changes.changed_rows(products_as_of(spark, data_dir, last_day), merge_all(spark, data_dir), "product_code")
+    return changed.select(
+        "product_code", "changed_columns", F.col("old.total_net_revenue").alias("old_net_revenue"),
+        F.col("new.total_net_revenue").alias("new_net_revenue"),
+    )
+
+
+def purchase_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to order of each catalog product to refill the sites below their reorder point."""
+    stock = cleaning.clean_inventory(_stock_raw(spark, data_dir), keep_position=True)
+    return purchasing.purchase_plan(stock, clean_catalog(spark, data_dir))
+
+
+def transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units to move from sites with spare stock to sites below their reorder point."""
+    return purchasing.transfer_plan(cleaning.clean_inventory(_stock_raw(spark, data_dir), keep_position=True))
+
+
 def reorder_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock rows below their reorder point."""
     return quality.reorder_alerts(_inventory(spark, data_dir))

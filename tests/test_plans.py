@@ -35,7 +35,7 @@ def test_keep_first_is_limited_before_the_shuffle(spark, data_root):
 def test_scan_reads_only_needed_columns(spark, data_root):
     df = jobs.calendar_columns(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<source_file:string,sheet_row:bigint,sale_date:string>" in plan
+    assert "ReadSchema: struct<sale_date:string>" in plan
 
 
 def test_rank_has_no_unbounded_single_partition_window(spark, data_root):
