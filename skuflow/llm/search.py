@@ -37,6 +37,8 @@ K1, B = 1.2, 0.75
 TOP_K = 10
 #: Neighbouring documents of a shard that share a bound.
 BLOCK = 64
+#: Bytes of text that one shard holds, and that are split into words at once, about.
+SHARD_BYTES, SPLIT_BYTES = 48 << 20, 4 << 20
 #: Queries that one task holds for its shard.
 QUERY_BLOCK = 20_000
 #: Memory that a query word takes, about.
@@ -50,19 +52,40 @@ POSTING = np.dtype([("doc", "<i8"), ("tf", "<u4"), ("length", "<u4")])
 INDEX_SCHEMA = "shard long, word string, docs int, words long, postings binary"
 
 
-def _count_words(docs: pa.RecordBatch) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Ids in ascending order, different words, and per (word, document): both numbers, frequency, length."""
-    order = pc.sort_indices(docs["doc_id"])
-    ids, texts = docs["doc_id"].take(order), pc.utf8_lower(docs["text"].take(order))
-    split = pc.split_pattern_regex(pc.fill_null(texts, ""), WORD_GAP)
-    coded, doc = split.flatten().dictionary_encode(), pc.list_parent_indices(split).to_numpy()
-    word, words = coded.indices.to_numpy(), coded.dictionary
-    blank = pc.index(words, "").as_py()
-    word, doc = word[word != blank], doc[word != blank]
-    lengths = np.bincount(doc, minlength=len(ids))
-    pairs, tf = np.unique(word.astype(np.int64) * len(ids) + doc, return_counts=True)
-    word, doc = np.divmod(pairs, max(len(ids), 1))
-    return ids.to_numpy(), words, word, doc, tf, lengths[doc]
+def _word_counts(ids: pa.Array, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Different words, and per (word, document): both numbers, frequency and the document's length."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64).cumsum() // SPLIT_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(ids)]
+    coded, doc, tf, lengths = [], [], [], np.zeros(len(ids), np.int64)
+    for start, stop in zip(cuts, cuts[1:], strict=False):
+        split = pc.split_pattern_regex(pc.fill_null(pc.utf8_lower(texts[start:stop]), ""), WORD_GAP)
+        words = split.flatten().dictionary_encode()
+        own, number = pc.list_parent_indices(split).to_numpy(), words.indices.to_numpy()
+        blank = pc.index(words.dictionary, "").as_py()
+        own, number = own[number != blank], number[number != blank]
+        lengths[start:stop] = np.bincount(own, minlength=stop - start)
+        pairs, found = np.unique(number.astype(np.int64) * (stop - start) + own, return_counts=True)
+        number, own = np.divmod(pairs, max(stop - start, 1))
+        coded.append(pa.DictionaryArray.from_arrays(pa.array(number.astype(np.int32)), words.dictionary))
+        doc.append((own + start).astype(np.int32))
+        tf.append(found.astype(np.int32))
+    same = pa.chunked_array(coded).unify_dictionaries()
+    word, doc, tf = np.concatenate([part.indices.to_numpy() for part in same.chunks]), np.concatenate(doc), np.concatenate(tf)
+    order = np.lexsort((doc, word))
+    word, doc, tf = word[order], doc[order], tf[order]
+    return same.chunk(0).dictionary, word, doc, tf, lengths[doc]
+
+
+def _count_words(docs: pa.RecordBatch) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The documents of a batch in parts of bounded size: ids in ascending order, and what :func:`_word_counts` gives."""
+    sizes = pc.fill_null(pc.binary_length(docs["text"]), 0).to_numpy().astype(np.int64).cumsum() // SHARD_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(docs)]
+    for start, stop in zip(cuts, cuts[1:], strict=False):
+        if stop > start:
+            part = docs.slice(start, stop - start)
+            order = pc.sort_indices(part["doc_id"])
+            ids = part["doc_id"].take(order)
+            yield ids.to_numpy(), *_word_counts(ids, part["text"].take(order))
 
 
 def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
@@ -74,8 +97,8 @@ def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
 
 
 def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for number, batch in enumerate(batches):
-        ids, words, word, doc, tf, length = _count_words(batch)
+    parts = (part for batch in batches for part in _count_words(batch))
+    for number, (ids, words, word, doc, tf, length) in enumerate(parts):
         if not len(word):
             continue
         postings = np.empty(len(word), POSTING)
@@ -93,7 +116,7 @@ def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def write_index(docs: DataFrame, path: str) -> None:
-    """Index `docs` (doc_id, text) at `path`, a new folder; an Arrow batch of documents is one shard."""
+    """Index `docs` (doc_id, text) at `path`, a new folder; an Arrow batch of documents is one shard, or several if its texts are long."""
     docs.select("doc_id", "text").mapInArrow(_shards, INDEX_SCHEMA).write.option("compression", "zstd").parquet(f"{path}/shards")
     docs.select(F.count("*").alias("docs")).write.parquet(f"{path}/totals")
 
@@ -102,8 +125,7 @@ def similar_queries(docs: DataFrame) -> DataFrame:
     """(query_id, words): each document of `docs` as all its different words."""
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, different, word, doc, _, _ = _count_words(batch)
+        for ids, different, word, doc, _, _ in (part for batch in batches for part in _count_words(batch)):
             by_doc = doc.argsort(kind="stable")
             offsets = np.append(0, np.bincount(doc, minlength=len(ids)).cumsum()).astype(np.int32)
             words = pa.ListArray.from_arrays(pa.array(offsets), different.take(pa.array(word[by_doc])))

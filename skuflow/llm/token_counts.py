@@ -17,111 +17,58 @@ ignored.
 
 from __future__ import annotations
 
-import json
-import os
-from collections.abc import Iterator
+from collections.abc import Iterable
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from skuflow.llm.token_store import default_tokenizer
+from skuflow.llm.byte_level import ByteLevelTokenizer, default_tokenizer, in_groups
 
 #: Tokens that fit a training sequence.
 TOKEN_LIMIT = 1024
-#: How byte-level tokenizers split texts into pieces.
-PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: A single space between other characters: a piece always starts here.
-SPACE = regex.compile(r"(?<=\S) (?=\S)")
-#: Characters that are split at once, about.
-STRETCH = 1 << 20
 #: Merged pieces that a worker remembers.
 REMEMBERED_PIECES = 500_000
 
 
-def load_tokenizer(path: str) -> Tokenizer:
-    """A byte-level tokenizer that changes no text before splitting it; others are refused."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    tokenizer = Tokenizer.from_file(path)
-    splitter = json.loads(tokenizer.to_str())["pre_tokenizer"] or {}
-    if splitter.get("type") != "ByteLevel" or splitter.get("add_prefix_space") or tokenizer.normalizer is not None:
-        raise ValueError(f"{path} is no plain byte-level tokenizer")
-    return tokenizer
-
-
 def whole_tokens(path: str) -> list[str]:
     """The strings of a tokenizer's vocabulary that encode alone as one token."""
-    tokenizer = load_tokenizer(path)
-    strings = tokenizer.decode_batch([[i] for i in range(tokenizer.get_vocab_size())], skip_special_tokens=False)
-    encoded = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-    return sorted({text for text, encoding in zip(strings, encoded, strict=True) if len(encoding.ids) == 1})
+    tokenizer = ByteLevelTokenizer(path)
+    numbers = range(tokenizer.library.get_vocab_size())
+    strings = tokenizer.library.decode_batch([[i] for i in numbers], skip_special_tokens=False)
+    return sorted({text for text, ids in zip(strings, tokenizer.encode(strings), strict=True) if len(ids) == 1})
 
 
 class TokenCounter:
     """Token counts of texts, given the `whole` tokens of the tokenizer at `path`."""
 
-    def __init__(self, path: str, whole: list[str]) -> None:
-        self._tokenizer = load_tokenizer(path)
-        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._whole = dict.fromkeys(whole, 1)
+    def __init__(self, path: str, whole: Iterable[str]) -> None:
+        self._tokenizer = ByteLevelTokenizer(path)
+        self._whole = {"": 0} | dict.fromkeys(whole, 1)
         self._counts = dict(self._whole)
-        self._alike: set[str] = set()
-        self._unlike: set[str] = set()
 
     def count(self, texts: list[str | None]) -> list[int]:
         """The number of tokens of each text."""
-        totals, held, waiting = [0] * len(texts), 0, []
-        for number, text in enumerate(texts):
-            if not text:
-                continue
-            if not self._splits_alike(text):
-                totals[number] = self._encoded_size(text)
-                continue
-            for stretch in _stretches(text):
-                waiting.append((number, PIECE.findall(stretch)))
-                held += len(stretch)
-                if held >= STRETCH:
-                    self._add(waiting, totals)
-                    held, waiting = 0, []
-        self._add(waiting, totals)
+        return [n for group in in_groups([text or "" for text in texts]) for n in self._count_group(group)]
+
+    def _count_group(self, texts: list[str]) -> list[int]:
+        split, apart = self._tokenizer.split(texts)
+        counts = np.array(self._piece_counts(split.pieces), np.int64)
+        before = np.append(0, counts[split.numbers.to_numpy()].cumsum())
+        totals = np.diff(before[split.starts]).tolist()
+        for number in apart:
+            totals[number] = len(self._tokenizer.encode([texts[number]])[0])
         return totals
 
-    def _add(self, waiting: list[tuple[int, list[str]]], totals: list[int]) -> None:
-        """Add the tokens of split texts to their totals, merging pieces that are new."""
+    def _piece_counts(self, pieces: list[str]) -> list[int]:
+        """The tokens of each piece: one for whole tokens, and what merging gives for the rest."""
         if len(self._counts) > REMEMBERED_PIECES + len(self._whole):
             self._counts = dict(self._whole)
-        new = list(set().union(*(pieces for _, pieces in waiting)) - self._counts.keys())
-        merged = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self._counts.update((piece, len(encoding.ids)) for piece, encoding in zip(new, merged, strict=True))
-        for number, pieces in waiting:
-            totals[number] += sum(map(self._counts.__getitem__, pieces))
-
-    def _encoded_size(self, text: str) -> int:
-        return len(self._tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def _splits_alike(self, text: str) -> bool:
-        """Whether the library splits a text as `PIECE` does: each new character is tried once."""
-        if any(token in text for token in self._added):
-            return False
-        if text.isascii():
-            return True
-        for char in set(text) - self._alike - self._unlike:
-            probe = f"a{char}{char}!1{char} x"
-            spans = [span for _, span in self._tokenizer.pre_tokenizer.pre_tokenize_str(probe)]
-            (self._alike if spans == [m.span() for m in PIECE.finditer(probe)] else self._unlike).add(char)
-        return self._unlike.isdisjoint(text)
-
-
-def _stretches(text: str) -> Iterator[str]:
-    """A text cut into parts of about `STRETCH` characters, at places where a piece starts."""
-    start = 0
-    while len(text) - start > STRETCH and (cut := SPACE.search(text, start + STRETCH)):
-        yield text[start : cut.start()]
-        start = cut.start()
-    yield text[start:]
+        merged = self._tokenizer.merge([piece for piece in pieces if piece not in self._counts])
+        self._counts.update((piece, len(ids) // 4) for piece, ids in merged.items())
+        return [self._counts[piece] for piece in pieces]
 
 
 @lru_cache(maxsize=1)

@@ -10,16 +10,14 @@ dictionary itself lies in the store's ``dictionary`` folder.
 Ids are stored as little-endian unsigned 32-bit integers and end with `end_id`. Blocks are
 in ascending document order, and `start` counts the ids of all documents before a block.
 
-Defined results for odd input: a null or empty text holds only the end id; strings that
-look like special tokens are ordinary text; repeated ids are stored as often as they occur;
+Defined results for odd input: a null or empty text holds only the end id; a special
+token's string in a text is that token, as in the library; repeated ids are stored as often as they occur;
 an empty table gives an empty store; further input columns are ignored.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
-import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -27,15 +25,13 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from skuflow.llm.byte_level import ByteLevelTokenizer, default_tokenizer, in_groups
 from skuflow.llm.tables import broadcast_if_small, unit_hash
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 #: Documents that the dictionary is trained on, about; the sample does not grow with the corpus.
 DICTIONARY_SAMPLE = 2000
@@ -43,8 +39,8 @@ DICTIONARY_BYTES = 64 * 1024
 #: Documents in one block of a store.
 BLOCK_DOCS = 2500
 LEVEL = 3
-#: Different words whose ids a worker remembers.
-REMEMBERED_WORDS = 500_000
+#: Pieces of texts whose ids a worker remembers.
+REMEMBERED_PIECES = 500_000
 
 #: Memory that the start of a block takes, about.
 START_ROW_BYTES = 64
@@ -55,78 +51,36 @@ BLOCK_SCHEMA = (
 )
 
 
-def default_tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-
-
-class WordIds(dict):
-    """Serialized ids of words, each after the same prefix; a word is tokenized once and remembered."""
-
-    _signs_after = re.compile(r"([^\W\d_]+)([^\w\s']+)")
-
-    def __init__(self, tokenizer: Tokenizer, prefix: str, plain: WordIds | None = None) -> None:
-        super().__init__()
-        self._tokenizer, self._prefix = tokenizer, prefix
-        self._plain = self if plain is None else plain
-
-    def learn(self, words: list[str]) -> None:
-        """Tokenize the letters of new words in one call."""
-        new = [word for word in words if word not in self]
-        stems = {parts[1] if (parts := self._signs_after.fullmatch(word)) else word for word in new}
-        stems = [word for word in stems if word.isalpha() and word not in self][: REMEMBERED_WORDS - len(self)]
-        found = self._tokenizer.encode_batch_fast([self._prefix + word for word in stems], add_special_tokens=False)
-        self.update((word, np.array(encoding.ids, "<u4").tobytes()) for word, encoding in zip(stems, found, strict=True))
-
-    def __missing__(self, word: str) -> bytes:
-        if (at := word.find("\n")) >= 0 and len(word) > 1:
-            ids = self[word[:at]] + self._plain["\n"] + self._plain[word[at + 1 :]]
-        elif parts := self._signs_after.fullmatch(word):
-            ids = self[parts[1]] + self._plain[parts[2]]
-        else:
-            ids = serialize(self._tokenizer, self._prefix + word)
-        if len(self) < REMEMBERED_WORDS:
-            self[word] = ids
-        return ids
-
-
-def serialize(tokenizer: Tokenizer, text: str) -> bytes:
-    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-
 class Encoder:
-    """Serialized ids of texts.
+    """Serialized ids of texts, as the tokenizer at `path` gives them by default.
 
-    The tokenizer splits a text into runs of letters, digits, signs and white space before it
-    merges bytes. So a text whose white space stands alone may be encoded word by word, each
-    with the space before it, and a word apart from the signs after it.
+    Each different piece of the texts is merged once. Texts that the library splits in its own
+    way are encoded whole.
     """
 
-    _white_run = re.compile(r"\s\s")
-
     def __init__(self, path: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
-        self._plain = WordIds(self._tokenizer, "")
-        self._spaced = WordIds(self._tokenizer, " ", self._plain)
+        self._tokenizer = ByteLevelTokenizer(path)
+        self._ids = {"": b""}
 
     def encode_all(self, texts: Iterable[str | None], end_id: int = END_ID) -> list[bytes]:
         """The ids of each text with the end id; a null text is empty."""
-        texts, end = [text or "" for text in texts], end_id.to_bytes(4, "little")
-        words = pc.split_pattern(pa.array(texts, pa.string()), " ")
-        coded = words.flatten().dictionary_encode()
-        different = coded.dictionary.to_pylist()
-        self._spaced.learn(different)
-        ids = pa.array([self._spaced[word] for word in different], pa.large_binary()).take(coded.indices)
-        # The ids of all words lie back to back, so a text's ids are one slice.
-        body, ends = memoryview(ids.buffers()[2] or b""), np.frombuffer(ids.buffers()[1], np.int64)
-        bounds = zip(texts, words.offsets.to_pylist(), words.offsets.to_pylist()[1:], strict=False)
-        return [self._encode(text, body[ends[low + 1] : ends[high]]) + end for text, low, high in bounds]
+        end = end_id.to_bytes(4, "little")
+        return [ids + end for group in in_groups([text or "" for text in texts]) for ids in self._encode_group(group)]
 
-    def _encode(self, text: str, after_first: memoryview) -> bytes:
-        if self._white_run.search(text) or text[:1].isspace() or text[-1:].isspace():
-            return serialize(self._tokenizer, text)
-        return self._plain[text.split(" ", 1)[0]] + bytes(after_first)
+    def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
+        split, apart = self._tokenizer.split(texts)
+        ids = pa.array(self._piece_ids(split.pieces), pa.large_binary()).take(split.numbers)
+        # The ids of all pieces lie back to back, so those of a text are one slice.
+        body, ends = memoryview(ids.buffers()[2] or b""), np.frombuffer(ids.buffers()[1], np.int64)
+        stops, whole = ends[split.starts].tolist(), set(apart)
+        for number, (start, stop) in enumerate(zip(stops, stops[1:], strict=False)):
+            yield self._tokenizer.encode([texts[number]])[0].tobytes() if number in whole else bytes(body[start:stop])
+
+    def _piece_ids(self, pieces: list[str]) -> list[bytes]:
+        if len(self._ids) > REMEMBERED_PIECES:
+            self._ids = {"": b""}
+        self._ids.update(self._tokenizer.merge([piece for piece in pieces if piece not in self._ids]))
+        return [self._ids[piece] for piece in pieces]
 
 
 @lru_cache(maxsize=1)

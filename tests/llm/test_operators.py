@@ -54,11 +54,10 @@ def test_crowded_buckets_in_parts_give_the_same_links(spark):
 
 
 def test_token_store_round_trip(spark, tmp_path):
-    texts = ["Hello, world! it's 5 o'clock.\nNew  line ", None, "", "é\t<|endoftext|> x", "word " * 5000, "Hello"]
+    texts = ["Hello, world! it's 5 o'clock.\nNew  line ", None, "", "é\t<|endoftext|> x", "word " * 5000, "Hello", " a \n\nb  c\n", "\n\n x\ny 日本 \u0558 ."]
     token_store.write_store(docs(spark, *texts).withColumn("part", F.lit("taken")), str(tmp_path / "store"))
     rows = token_store.read_store(spark, str(tmp_path / "store")).orderBy("doc_id").collect()
     tokenizer = Tokenizer.from_file(token_store.default_tokenizer())
-    tokenizer.encode_special_tokens = True
     start = 0
     for text, row in zip(texts, rows, strict=True):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]

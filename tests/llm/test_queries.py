@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from skuflow.llm import fill_in_middle, queries, token_counts, vector_codes
-from skuflow.llm.token_store import default_tokenizer
+from skuflow.llm import byte_level, fill_in_middle, queries, token_counts, vector_codes
+from skuflow.llm.byte_level import default_tokenizer
 
 TEXTS = [
     "One line.\nTwo lines.\nThree\n", "no break", None, "", "\n\n\n", "a <P> marker\nin it", "é\r\nü 𝒳\n" * 900,
@@ -36,7 +36,7 @@ def test_token_counts_equal_the_library(spark, documents, monkeypatch):
     assert [r["n_tokens"] for r in rows] == sizes
     assert [r["n_bytes"] for r in rows] == [len((text or "").encode()) for text in TEXTS]
     assert [r["over_limit"] for r in rows] == [n > 1024 for n in sizes] and {True, False} == {r["over_limit"] for r in rows}
-    monkeypatch.setattr(token_counts, "STRETCH", 50)
+    monkeypatch.setattr(byte_level, "GROUP_CHARS", 50)
     monkeypatch.setattr(token_counts, "REMEMBERED_PIECES", 3)
     counter = token_counts.TokenCounter(default_tokenizer(), token_counts.whole_tokens(default_tokenizer()))
     assert counter.count(TEXTS) == sizes
