@@ -27,6 +27,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ BLOCK = 64
 #: Bytes of text that one shard holds, and that are split into words at once, about.
 SHARD_BYTES, SPLIT_BYTES = 48 << 20, 4 << 20
 #: Queries that one task holds for its shard.
-QUERY_BLOCK = 20_000
+QUERY_BLOCK = 100_000
 #: Memory that a query word takes, about.
 WORD_BYTES = 100
 
@@ -49,6 +50,9 @@ SCORE_STEP = 2.0**-20
 
 WORD_GAP = r"[^\pL\pN]+"
 POSTING = np.dtype([("doc", "<i8"), ("tf", "<u4"), ("length", "<u4")])
+PACKED_QUERIES = pa.schema([
+    ("asked_part", pa.int64()), ("asked", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("steps", pa.binary()),
+])
 INDEX_SCHEMA = "shard long, word string, docs int, words long, postings binary"
 
 
@@ -255,6 +259,30 @@ def block_max_wand(shard: Shard, words: np.ndarray, k: int) -> tuple[np.ndarray,
     return pivots[order], scores[order]
 
 
+def pack_queries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Queries (asked, numbers, asked_part) in few compressed rows, as every shard gets a copy of them.
+
+    Numbers are stored as steps from one to the next, with all first bytes together, then all
+    second ones, and so on; most of those are zero.
+    """
+    for batch in batches:
+        for part in pc.unique(batch["asked_part"]):
+            rows = batch.filter(pc.equal(batch["asked_part"], part))
+            steps = np.diff(rows["numbers"].flatten().to_numpy(), prepend=0).astype("<i8")
+            packed = zstandard.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes())
+            columns = {
+                "asked_part": [part.as_py()], "asked": [rows["asked"].to_pylist()],
+                "sizes": [pc.list_value_length(rows["numbers"]).to_pylist()], "steps": [packed],
+            }
+            yield pa.RecordBatch.from_pydict(columns, schema=PACKED_QUERIES)
+
+
+def unpack_numbers(sizes: np.ndarray, steps: bytes) -> list[np.ndarray]:
+    """The word numbers of each query of a packed row."""
+    raw = np.frombuffer(zstandard.decompress(steps), np.uint8).reshape(8, -1)
+    return np.split(np.ascontiguousarray(raw.T).view("<i8").ravel().cumsum(), np.cumsum(sizes)[:-1])
+
+
 def search(spark: SparkSession, index: str, queries: DataFrame, k: int = TOP_K) -> DataFrame:
     """(query_id, rank, doc_id, score): the `k` best documents for each query (query_id, words)."""
     total, mean_length = _totals(spark, index)
@@ -273,20 +301,22 @@ def search(spark: SparkSession, index: str, queries: DataFrame, k: int = TOP_K)
     lists = shards.join(broadcast_if_small(words, WORD_BYTES), "word").select(
         "shard", "number", "idf", "postings", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")
     )
-    sent = numbered.crossJoin(F.broadcast(shards.select(F.col("shard").alias("to_shard")).distinct()))
+    packed = stage(numbered.mapInArrow(pack_queries, "asked_part long, asked array<long>, sizes array<int>, steps binary"), "search")
+    sent = packed.crossJoin(F.broadcast(shards.select(F.col("shard").alias("to_shard")).distinct()))
 
     def best(lists: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if lists.empty or asked.empty:
             return pd.DataFrame({"asked": [], "doc_id": [], "score": []})
         lists = lists.sort_values("number", ignore_index=True)
         shard, numbers, found = Shard(lists, mean_length), lists["number"].to_numpy(), []
-        for wanted in asked["numbers"]:
-            at = np.minimum(numbers.searchsorted(wanted), len(numbers) - 1)
-            at = at[numbers[at] == wanted]
-            found.append(block_max_wand(shard, at, k) if len(at) else (np.zeros(0, int), np.zeros(0)))
+        for sizes, steps in zip(asked["sizes"], asked["steps"], strict=True):
+            for wanted in unpack_numbers(sizes, steps):
+                at = np.minimum(numbers.searchsorted(wanted), len(numbers) - 1)
+                at = at[numbers[at] == wanted]
+                found.append(block_max_wand(shard, at, k) if len(at) else (np.zeros(0, int), np.zeros(0)))
         docs, scores = (np.concatenate(x) for x in zip(*found, strict=True))
         return pd.DataFrame({
-            "asked": np.repeat(asked["asked"].to_numpy(), [len(x) for x, _ in found]), "doc_id": shard.ids[docs], "score": scores,
+            "asked": np.repeat(np.concatenate(asked["asked"].tolist()), [len(x) for x, _ in found]), "doc_id": shard.ids[docs], "score": scores,
         })
 
     by_shard = lists.groupBy("shard", "part").cogroup(sent.groupBy("to_shard", "asked_part")).applyInPandas(
