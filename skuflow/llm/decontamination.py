@@ -4,7 +4,8 @@ Contiguous word shingles miss a passage once a few of its words are changed. Spa
 do not: fixed masks pick some of the words of a short span and ignore the others, so a
 changed word at an ignored place does not matter. The two masks of `SEEDS` leave a hit in any
 15 words of which two were substituted. The words under a mask are hashed at every position
-of every text, and the hashes of documents and benchmark items are joined.
+of every text, and the hashes of documents and benchmark items are joined. Items too short
+for both masks are looked up by nine words in a row instead.
 
 A hit only says where to look. Document and item are laid side by side at the hit's offset,
 and the passage around it is the stretch with the highest score, in which an equal word
@@ -27,6 +28,8 @@ from skuflow.llm.tables import broadcast_if_small, stage
 #: Words that each mask looks at, counted from the first.
 SEEDS = ((0, 1, 2, 5, 9, 10, 11), (0, 2, 3, 4, 5, 9, 10))
 MIN_SCORE = 9
+#: The mask for items shorter than the others: as many words in a row as a leak needs.
+SHORT_SEED = tuple(range(MIN_SCORE))
 SEED_ROW_BYTES = 64
 
 
@@ -35,15 +38,19 @@ def words(text: str) -> Column:
     return F.split(F.lower(text), r"[^\p{L}\p{N}]+")
 
 
-def seed_hashes(texts: DataFrame, id_col: str) -> DataFrame:
-    """(id, at, seed): the hashes of the words under each mask at each position of `texts` (id, words)."""
-    narrowest = min(mask[-1] for mask in SEEDS)
+def seed_hashes(texts: DataFrame, id_col: str, only_short: bool = False) -> DataFrame:
+    """(id, at, seed): the hashes of the words under each mask at each position of `texts` (id, words).
+
+    `only_short` leaves out the short mask for texts that are long enough for another one.
+    """
+    narrowest = SHORT_SEED[-1]
+    short = F.size("words") <= min(mask[-1] for mask in SEEDS) if only_short else F.lit(True)
     placed = texts.where(F.size("words") > narrowest).select(
         id_col, "words", F.explode(F.sequence(F.lit(0), F.size("words") - narrowest - 1)).alias("at")
     )
     hashes = [
-        F.when(F.col("at") + mask[-1] < F.size("words"), F.xxhash64(F.lit(number), *[F.get("words", F.col("at") + i) for i in mask]))
-        for number, mask in enumerate(SEEDS)
+        F.when(wanted & (F.col("at") + mask[-1] < F.size("words")), F.xxhash64(F.lit(number), *[F.get("words", F.col("at") + i) for i in mask]))
+        for number, (mask, wanted) in enumerate([*((mask, F.lit(True)) for mask in SEEDS), (SHORT_SEED, short)])
     ]
     return placed.select(id_col, "at", F.explode(F.array(*hashes)).alias("seed")).where("seed is not null")
 
@@ -75,7 +82,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: int = MIN_SCORE
     items = stage(
         benchmark.where("text is not null").select("item_id", F.array_remove(words("text"), "").alias("words")), "benchmark"
     )
-    seeds = stage(seed_hashes(items, "item_id").withColumnRenamed("at", "item_at").distinct(), "benchmark")
+    seeds = stage(seed_hashes(items, "item_id", only_short=True).withColumnRenamed("at", "item_at").distinct(), "benchmark")
     texts = docs.select("doc_id", F.array_remove(words("text"), "").alias("words"))
     hits = seed_hashes(texts, "doc_id").join(broadcast_if_small(seeds, SEED_ROW_BYTES), "seed")
     offsets = stage(hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("offset")).distinct(), "leaks")

@@ -6,7 +6,9 @@ sample. The better a language fits, the longer the phrases. Phrases are normalis
 per letter (a phrase costs the logarithm of the sample's length), and the cheapest language
 wins.
 
-Texts are lower-cased, and whatever is not a letter counts as one space. A long text is
+Texts are lower-cased, and whatever is not a letter counts as one space. Each language has
+its own codes for its most frequent letters. Its rare letters share a code, and letters that
+its sample lacks fit nowhere, so scripts of thousands of letters are told apart too. A long text is
 parsed in windows of `WINDOW` letters side by side, all of them, so a batch of texts is
 parsed with array operations. The samples hold at most `SAMPLE_LETTERS` per language.
 
@@ -33,9 +35,10 @@ UNKNOWN = "und"
 SAMPLE_DOCS = 60
 SAMPLE_LETTERS = 40_000
 WINDOW = 512
-#: Codes of letters: 0 is a space, the last two are any other letter and the end of a window.
+#: Codes of letters in a language: 0 is a space, the last three are any rare letter of its
+#: sample, any letter that the sample lacks, and the end of a window.
 ALPHABET = 64
-OTHER, END = ALPHABET - 2, ALPHABET - 1
+RARE, UNSEEN, END = ALPHABET - 3, ALPHABET - 2, ALPHABET - 1
 
 
 @lru_cache(maxsize=1)
@@ -92,14 +95,22 @@ class LanguageModel:
         texts = {name: letters_only(text)[:SAMPLE_LETTERS] for name, text in sorted(samples.items())}
         texts = {name: letters for name, letters in texts.items() if letters.any()}
         self.names = list(texts)
-        counts = Counter(np.concatenate([*texts.values(), np.zeros(0, np.int64)]).astype(int).tolist())
-        counts.pop(0, None)
-        common = sorted(counts, key=lambda letter: (-counts[letter], letter))[: OTHER - 1]
-        self.codes = np.where(_letters(), OTHER, 0).astype(np.uint8)
-        self.codes[common] = np.arange(1, len(common) + 1)
+        # Letters are numbered over all languages: 0 is a space, the last two are an unknown letter and the end of a window.
+        known = np.unique(np.concatenate([*texts.values(), np.zeros(1, np.int64)])).astype(int)
+        self.end = len(known) + 1
+        self.numbers = np.where(_letters(), len(known), 0).astype(np.int32)
+        self.numbers[known] = np.arange(len(known))
+        self.codes = np.full((len(texts), len(known) + 2), UNSEEN, np.uint8)
+        self.codes[:, self.end] = END
         tables, self.starts, size = [], [], 0
-        for letters in texts.values():
-            table = suffix_automaton(self.codes[letters].tolist())
+        for own, letters in zip(self.codes, texts.values(), strict=True):
+            counts = Counter(self.numbers[letters].tolist())
+            counts.pop(0, None)
+            common = sorted(counts, key=lambda letter: (-counts[letter], letter))
+            own[common] = RARE
+            own[common[: RARE - 1]] = np.arange(1, len(common[: RARE - 1]) + 1)
+            own[0] = 0
+            table = suffix_automaton(own[self.numbers[letters]].tolist())
             table = np.vstack([table, np.zeros((1, ALPHABET), np.int32)])
             table[:, END] = len(table) - 1  # the end of a window leads to a state that stays
             tables.append(np.where(table > 0, table + size, 0))
@@ -110,23 +121,24 @@ class LanguageModel:
 
     def bits_per_letter(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """[language, text] cost of each text, and the number of letters and spaces of each."""
-        coded = [self.codes[letters_only(text)] for text in texts]
+        coded = [self.numbers[letters_only(text)] for text in texts]
         sizes = np.array([len(x) if x.any() else 0 for x in coded], int)
         windows = -(-sizes // WINDOW)
-        padded = np.full((windows.sum(), WINDOW), END, np.uint8)
+        padded = np.full((windows.sum(), WINDOW), self.end, np.int32)
         row = 0
-        for codes, count, size in zip(coded, windows.tolist(), sizes.tolist(), strict=True):
-            padded[row : row + count].reshape(-1)[:size] = codes[:size]
+        for numbers, count, size in zip(coded, windows.tolist(), sizes.tolist(), strict=True):
+            padded[row : row + count].reshape(-1)[:size] = numbers[:size]
             row += count
         start = np.array(self.starts, np.int64)[:, None]
         first = self.moves.reshape(-1, ALPHABET)[self.starts]
         state = np.broadcast_to(start, (len(self.names), len(padded))).astype(np.int64)
         phrases = np.ones(state.shape, np.int32)
-        for codes in np.ascontiguousarray(padded.T):
+        for numbers in np.ascontiguousarray(padded.T):
+            codes = self.codes[:, numbers]
             onward = self.moves[state * ALPHABET + codes]
             stuck = onward == 0
             phrases += stuck
-            again = first[:, codes]
+            again = np.take_along_axis(first, codes.astype(np.intp), axis=1)
             state = np.where(stuck, np.where(again > 0, again, start), onward).astype(np.int64)
         of_text = np.repeat(np.arange(len(texts)), windows)
         totals = np.array([np.bincount(of_text, p, len(texts)) for p in phrases])

@@ -5,7 +5,8 @@ order of their names, the null source last) and share a budget of words in propo
 them. A source never gets more than `max_repeats` times its own words; what it cannot take
 is shared again among the others by weight. A document of a source with repetition rate r
 is emitted floor(r) times, plus once more with probability r - floor(r), decided by a hash
-of its id: reruns agree.
+of its id: reruns agree. A source of few documents could miss its target by far that way, so
+each source uses the one of `DRAWS` hash seeds that comes nearest.
 
 Defined results for odd input: a null or blank text has size 0 and follows its source's
 rate; a source without words gets target 0 and its documents are not emitted; an empty
@@ -26,6 +27,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 BUDGET = 1.5
 MAX_REPEATS = 2.0
 SEED = 20240101
+DRAWS = 16
 
 PLAN_COLUMNS = ("size", "source_size", "target", "copies")
 
@@ -82,12 +84,19 @@ def mixing_plan(
     targets = source_targets(sized.select("source", "size"), weights, budget, max_repeats)
     targets = targets.withColumnRenamed("source", "_mixed_source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    extra = (unit_hash("doc_id", seed=seed) < rate - F.floor(rate)).cast("long")
-    return (
-        sized.join(targets, F.col("source").eqNullSafe(F.col("_mixed_source")), "left")
-        .withColumn("copies", F.floor(rate) + extra)
-        .drop("_mixed_source")
+
+    def copies(draw: Column) -> Column:
+        extra = unit_hash("doc_id", seed=F.lit(seed) + draw) < rate - F.floor(rate)
+        return F.floor(rate) + extra.cast("long")
+
+    of_source = F.col("source").eqNullSafe(F.col("_mixed_source"))
+    # One pass adds up what every seed would take of each source.
+    taken = [F.sum(F.col("size") * copies(F.lit(i))) for i in range(DRAWS)]
+    misses = F.array(*[F.struct(F.abs(total - F.first("target")).alias("miss"), F.lit(i).alias("draw")) for i, total in enumerate(taken)])
+    draws = sized.select("doc_id", "source", "size").join(targets, of_source).groupBy("_mixed_source").agg(
+        F.first("source_size").alias("source_size"), F.first("target").alias("target"), F.array_min(misses)["draw"].alias("_draw")
     )
+    return sized.join(stage(draws, "mixing"), of_source, "left").withColumn("copies", copies(F.col("_draw"))).drop("_mixed_source", "_draw")
 
 
 def _words(text: str) -> Column:

@@ -28,9 +28,9 @@ def without(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df.drop(*[name for name in df.columns if name.lower() in taken])
 
 
-def unit_hash(*cols: Column | str, seed: int) -> Column:
+def unit_hash(*cols: Column | str, seed: int | Column) -> Column:
     """A number in [0, 1) that depends only on the seed and the values of `cols`."""
-    hashed = F.xxhash64(F.lit(seed), *cols)
+    hashed = F.xxhash64(seed if isinstance(seed, Column) else F.lit(seed), *cols)
     return F.shiftrightunsigned(hashed, 11).cast("double") / F.lit(float(1 << 53))
 
 

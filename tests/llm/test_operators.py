@@ -93,6 +93,9 @@ def test_leaks_survive_two_substitutions(spark):
     leaks = decontamination.find_leaks(docs(spark, *texts).withColumn("item_id", F.lit(1)), benchmark).orderBy("doc_id").collect()
     assert [(r["doc_id"], r["item_id"], r["doc_word"], r["n_words"], r["score"]) for r in leaks] == [(0, 7, 1, 21, 21), (1, 7, 3, 21, 17)]
     assert decontamination.drop_leaked(docs(spark, *texts), benchmark).count() == 4
+    short = spark.createDataFrame([(n, " ".join(words[:n])) for n in (8, 9, 10)], "item_id long, text string")
+    found = decontamination.find_leaks(docs(spark, f"so {PROSE}", " ".join(words[1:9])), short).collect()
+    assert {(r["doc_id"], r["item_id"], r["n_words"]) for r in found} == {(0, 9, 9), (0, 10, 10)}
     assert decontamination.find_leaks(docs(spark, *texts), benchmark.limit(0)).count() == 0
 
 
@@ -105,6 +108,14 @@ def test_languages(spark):
     assert language.LanguageModel({}).predict(["x"])[0] == ["und"]
 
 
+def test_large_scripts_are_told_apart():
+    rng = np.random.default_rng(2)
+    scripts = {"a": 0x4E00, "b": 0xAC00}
+    words = {name: ["".join(map(chr, rng.integers(first, first + 3000, 3))) for _ in range(3000)] for name, first in scripts.items()}
+    model = language.LanguageModel({name: " ".join(own) for name, own in words.items()} | {"en": PROSE})
+    assert model.predict([" ".join(words["b"][:4]), " ".join(words["a"][:4]), "an old stone"])[0] == ["b", "a", "en"]
+
+
 def test_phrases_are_longest_matches():
     text, sample = "abcabdxab", "abcab"
     model = language.LanguageModel({"x": sample})
@@ -129,6 +140,13 @@ def test_mixing_targets_and_copies(spark):
     assert mixing.mix_sources(table.limit(0)).count() == 0
 
 
+def test_small_sources_come_near_their_targets(spark):
+    rows = [(i, f"s{i % 30:02}", "w " * (i % 97 + 1)) for i in range(1500)]
+    plan = mixing.mixing_plan(spark.createDataFrame(rows, "doc_id long, source string, text string")).toPandas()
+    by = plan.assign(taken=plan["size"] * plan["copies"]).groupby("source").agg(target=("target", "max"), taken=("taken", "sum"))
+    assert np.allclose(by["taken"], by["target"], rtol=0.05)
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = ["<p>é</p>", "<p>é</p>", None, "a\r\n\r\nWARC/1.1\r\nb", "", "x" * 100_000]
     pages = spark.createDataFrame([(i, f"http://a.example/{i}\n", h) for i, h in enumerate(html)], "page_id long, url string, html string")
