@@ -3,7 +3,9 @@
 Menus, banners and footers are the same markup on many pages of a site. So the element
 subtrees of every page are hashed, the hashes are counted per host, and subtrees that recur
 on many different pages of their host are deleted. Pages count as different if their longest
-blocks of text differ, so that copies of one page count once.
+blocks of text differ, so that copies of one page count once. Writers repeat sentences, too: inside
+an ``article`` or ``main`` element a single block only counts where notices stand, at its start
+or end.
 
 What a site repeats too rarely to count is recognised by its role instead: the element's
 name, or a role, class or id such as ``sidebar`` or ``cookie-notice``. All other text stays,
@@ -141,6 +143,8 @@ class PageParser(HTMLParser):
             self.skipping -= element.skips
             self.own -= element.owns
             self.silent -= element.tag in SILENT_TAGS
+            if element.owns:
+                self.subtrees = [x for x in self.subtrees if not element.first < x[1] == x[2] < len(self.blocks) - 1]
             if element.first < len(self.blocks):
                 self.subtrees.append((element.digest.intdigest() - (1 << 63), element.first, len(self.blocks) - 1))
             if self.open:

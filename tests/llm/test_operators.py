@@ -191,6 +191,13 @@ def test_articles_do_not_decide_what_a_page_says(spark):
     assert texts == [f"Story {i} of this town\n\nTeaser {i}" for i in range(6)]
 
 
+def test_repeated_sentences_stay_and_repeated_notices_go(spark):
+    page = "<article><p>Story {0} of this very small and quiet town</p><p>As we all know.</p><p>More on {0}</p><p>Free to share under a licence.</p></article>"
+    pages = spark.createDataFrame([(i, "https://a.example/x", page.format(i)) for i in range(6)], "page_id long, url string, html string")
+    texts = [r["text"] for r in page_text.extract_text(pages).orderBy("page_id").collect()]
+    assert texts == [f"Story {i} of this very small and quiet town\n\nAs we all know.\n\nMore on {i}" for i in range(6)]
+
+
 def test_search_equals_scoring_every_document(spark, tmp_path):
     rng = np.random.default_rng(5)
     texts = [" ".join(f"w{n}" for n in rng.zipf(1.4, 40) % 50) for _ in range(400)] + [None, "", "w1 w1", "w1 w1"]
