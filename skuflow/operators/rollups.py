@@ -47,14 +47,14 @@ def _merged_total(name: str, places: int | None = None) -> Column:
     return rounded_total(F.coalesce(F.sum(f"{name}_sum"), _zero()), F.sum(f"{name}_beyond"), places)
 
 
-def sales_region_partials(sales: DataFrame) -> DataFrame:
-    """Mergeable sales partials per (product_code, region).
+def sales_region_partials(sales: DataFrame, *also: str) -> DataFrame:
+    """Mergeable sales partials per (product_code, region) and the columns `also`.
 
     Needs the clean sales rows with their (source_file, sheet_row) position. Every measure
     is a sum, count, min or max, so partials of disjoint row sets merge exactly; the
     streaming and upsert jobs rely on that.
     """
-    return sales.groupBy("product_code", "region").agg(
+    return sales.groupBy(*also, "product_code", "region").agg(
         F.count("transaction_id").alias("n_transactions"),
         *[F.sum(exact(column)).alias(f"{name}_sum") for name, column in SUMS.items()],
         *[F.sum(beyond_exact(column)).alias(f"{name}_beyond") for name, column in SUMS.items()],
@@ -67,9 +67,9 @@ def sales_region_partials(sales: DataFrame) -> DataFrame:
     )
 
 
-def merge_region_partials(partials: DataFrame) -> DataFrame:
-    """Merge partials of the same (product_code, region) coming from different row sets."""
-    return partials.groupBy("product_code", "region").agg(
+def merge_region_partials(partials: DataFrame, *also: str) -> DataFrame:
+    """Merge partials of the same (product_code, region), and `also`, coming from different row sets."""
+    return partials.groupBy(*also, "product_code", "region").agg(
         F.sum("n_transactions").alias("n_transactions"),
         *[F.sum(f"{name}_{part}").alias(f"{name}_{part}") for part in ("sum", "beyond") for name in SUMS],
         F.sum("price_n").alias("price_n"),
@@ -87,9 +87,9 @@ def _mean(name: str, places: int) -> Column:
     return round_half_even(mean, places)
 
 
-def finish_sales_rollup(partials: DataFrame) -> DataFrame:
-    """One row per product from (product_code, region) partials."""
-    return partials.groupBy("product_code").agg(
+def finish_sales_rollup(partials: DataFrame, *also: str) -> DataFrame:
+    """One row per product, and `also`, from (product_code, region) partials."""
+    return partials.groupBy(*also, "product_code").agg(
         F.sum("n_transactions").cast("bigint").alias("total_transactions"),
         _merged_total("units").alias("total_units_sold"),
         _merged_total("gross", 2).alias("total_gross_revenue"),
@@ -112,24 +112,49 @@ def aggregate_sales(sales: DataFrame) -> DataFrame:
     return finish_sales_rollup(sales_region_partials(sales))
 
 
+#: Quantities summed over stock rows, and the decimal places of their totals.
+STOCK_SUMS = {"stock_on_hand": None, "reserved_stock": None, "available_stock": None, "stock_value_usd": 2}
+
+
+def _finish_inventory(rollup: DataFrame, *also: str) -> DataFrame:
+    sites = F.array_sort("_sites")
+    return rollup.select(
+        *also, "product_code", *[f"total_{name}" for name in STOCK_SUMS],
+        F.size("_sites").cast("bigint").alias("warehouse_count"), F.array_join(sites, "|").alias("warehouses"),
+        "any_below_reorder", "any_stock_out",
+    )
+
+
 def aggregate_inventory(inventory: DataFrame) -> DataFrame:
     """Inventory rollup per product across warehouses (repeated rows counted each time).
 
     The distinct warehouse set is bounded by the number of sites, not by rows, and is
     built with map-side partial aggregation.
     """
-    return inventory.groupBy("product_code").agg(
-        _total("stock_on_hand", None).alias("total_stock_on_hand"),
-        _total("reserved_stock", None).alias("total_reserved_stock"),
-        _total("available_stock", None).alias("total_available_stock"),
-        _total("stock_value_usd", 2).alias("total_stock_value_usd"),
+    return _finish_inventory(inventory.groupBy("product_code").agg(
+        *[_total(name, places).alias(f"total_{name}") for name, places in STOCK_SUMS.items()],
         F.collect_set("warehouse").alias("_sites"),
         F.bool_or("below_reorder").alias("any_below_reorder"),
         F.bool_or("stock_out").alias("any_stock_out"),
-    ).select(
-        "product_code", "total_stock_on_hand", "total_reserved_stock", "total_available_stock",
-        "total_stock_value_usd",
-        F.size("_sites").cast("bigint").alias("warehouse_count"),
-        F.array_join(F.array_sort("_sites"), "|").alias("warehouses"),
-        "any_below_reorder", "any_stock_out",
+    ))
+
+
+def inventory_partials(inventory: DataFrame, *also: str) -> DataFrame:
+    """Mergeable stock partials per product_code and the columns `also`."""
+    return inventory.groupBy(*also, "product_code").agg(
+        *[F.sum(exact(name)).alias(f"{name}_sum") for name in STOCK_SUMS],
+        *[F.sum(beyond_exact(name)).alias(f"{name}_beyond") for name in STOCK_SUMS],
+        F.collect_set("warehouse").alias("sites"),
+        F.bool_or("below_reorder").alias("below_reorder"),
+        F.bool_or("stock_out").alias("stock_out"),
     )
+
+
+def finish_inventory_rollup(partials: DataFrame, *also: str) -> DataFrame:
+    """:func:`aggregate_inventory` per product, and `also`, from partials of different row sets."""
+    return _finish_inventory(partials.groupBy(*also, "product_code").agg(
+        *[_merged_total(name, places).alias(f"total_{name}") for name, places in STOCK_SUMS.items()],
+        F.array_distinct(F.flatten(F.collect_set("sites"))).alias("_sites"),
+        F.bool_or("below_reorder").alias("any_below_reorder"),
+        F.bool_or("stock_out").alias("any_stock_out"),
+    ), *also)

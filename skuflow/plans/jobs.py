@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skuflow import functions as fx
-from skuflow.operators import changes, cleaning, dashboard, lookup, purchasing, quality, rollups
+from skuflow.operators import changes, cleaning, dashboard, forecast, lookup, purchasing, quality, rollups
 from skuflow.operators import products as product_ops
 from skuflow.plans import pipeline
 from skuflow.sources import tables
@@ -505,6 +505,23 @@ def compare_snapshots(spark: SparkSession, data_dir: str, last_day: dt.date = CO
     )
 
 
+# The day after the last landed sales, and the four weeks before it as a test.
+FORECAST_FROM = dt.date(2026, 1, 5)
+FORECAST_TESTED = (dt.date(2025, 12, 8),)
+
+
+def forecast_demand(
+    spark: SparkSession, data_dir: str, start: dt.date = FORECAST_FROM, tested: Iterable[dt.date] = FORECAST_TESTED
+) -> DataFrame:
+    """Units each catalog product should sell in four weeks, with the same forecast for past weeks.
+
+    The sales are cleaned and written when this is called, since every period reads them again.
+    """
+    sales = clean_sales(spark, data_dir).select("product_code", "sale_date", "units_sold")
+    sales = pipeline.write_and_read(spark, sales, pipeline.new_work_folder(spark, "forecast_sales"))
+    return forecast.tested_forecast(sales, clean_catalog(spark, data_dir), start, tuple(tested))
+
+
 def purchase_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """What to order of each catalog product to refill the sites below their reorder point."""
     stock = cleaning.clean_inventory(_stock_raw(spark, data_dir), keep_position=True)
