@@ -2,15 +2,17 @@
 
 Patterns propose candidate spans: strict ones for e-mail addresses, IP addresses, payment
 cards and telephone numbers, and loose ones for other spellings (``ann (at) example (dot)
-com``, ``(212) 555-0142``). Each candidate is judged by labelers that may abstain: the strict
-pattern with its checks, a gazetteer of known values, the words before the span, and the
-span's form. Expectation-maximisation estimates from their agreement how reliable each
+com``, ``(212) 555-0142``), for account numbers and for secrets such as access tokens. Each
+candidate is judged by labelers that may abstain: the checks of its kind, a gazetteer of known
+values, the words before the span, and the span's form. Expectation-maximisation estimates from their agreement how reliable each
 labeler is for each kind, and how likely each candidate is real. A span classifier is then
 trained on these likelihoods. It sees the form and the surroundings of a span, so that it
 also judges spans on which most labelers abstain.
 
 Spans that pass their strict pattern and checks are always kept. The classifier adds loose
-ones that do not overlap them; spans that fail the checks only serve as counter-examples.
+ones that do not overlap them, unless they are known to be something else or the words before
+them say so (``commit 9f8a...``); strict matches that fail the checks only serve as counter-examples.
+A long number that fails the check sum of cards can still be found as an account number.
 
 Labelling, counting and scoring are column expressions. Only counts per combination of votes
 and features reach the driver; there are a few hundred combinations, whatever the corpus.
@@ -32,6 +34,8 @@ from pyspark.sql import functions as F
 from skuflow.llm.tables import stage, without
 
 KINDS = ("email", "ip", "card", "phone")
+#: Kinds without a strict pattern: only the classifier finds them.
+JUDGED_KINDS = ("account", "secret")
 
 # Repeats are possessive where nothing after them could match otherwise, so that very long
 # runs need no recursion; a match starts at the start of a run or where the last one ended.
@@ -45,6 +49,8 @@ LOOSE = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?[(\[] ?at ?[)\]] ?[A-Za-z0-9-]{1,63}+"
              r"(?: ?[(\[] ?dot ?[)\]] ?[A-Za-z0-9-]{1,63}+){1,8}+",
     "phone": r"(?<![0-9+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9]|[.-][0-9])",
+    "account": r"(?<![A-Za-z0-9_.,+-])[0-9]{10,19}+(?![A-Za-z0-9_]|[.,-][0-9])",
+    "secret": r"(?<![A-Za-z0-9_+-])(?=[A-Za-z_+-]{0,40}+[0-9])(?=[0-9_+-]{0,40}+[A-Za-z])[A-Za-z0-9_+-]{20,}+",
 }
 
 #: Surroundings of a span that the labelers and the classifier see, in code points.
@@ -53,20 +59,33 @@ CONTEXT = 24
 SPEAKS_FOR = {
     "email": "mail|contact|write|address|reach", "ip": "ip|host|server|login|client|address",
     "card": "card|visa|mastercard|amex|credit|debit|payment", "phone": "phone|tel|call|mobile|cell|fax|contact|number",
+    "account": "account|customer|member|passport|policy|card|iban", "secret": "token|secret|password|passwd|key|auth|bearer",
 }
 SPEAKS_AGAINST = {
     "email": "git|ssh|package", "ip": "version|release|section|chapter|build",
     "card": "token|key|hash|isbn|order|invoice|serial|id", "phone": "isbn|order|invoice|part|serial|version",
+    "account": "isbn|order|invoice|part|serial|size|bytes|population", "secret": "commit|revision|checksum|digest|md5|sha1|sha256|version|id",
+}
+#: Known values: reserved names, address ranges that name no person's machine, ranges of card
+#: issuers, prefixes of access tokens, times in seconds or milliseconds, and placeholders.
+KNOWN_REAL = {
+    "email": r"\.(com|org|net|edu|gov|de|fr|es|uk|eu)$", "card": r"^(3[47]|4|5[1-5]|2[2-7]|6)", "phone": r"^\+?[1-9]",
+    "account": r"^(3[47][0-9]{13}|(4|5[1-5]|2[2-7]|6)[0-9]{14,15})$", "secret": r"^(AKIA|gh[opsu]_|sk-|xox[abp]-|eyJ)",
+}
+KNOWN_UNREAL = {
+    "email": r"\.(png|jpg|gif|js|css|py)$", "ip": r"^(0|10|127|255|192\.168)\.", "card": r"^(0+|1+)$", "phone": r"^\+?0{3}",
+    "account": r"^(1[0-9]{9}|1[0-9]{12}|(19|20)[0-9]{2}(0[1-9]|1[0-2])[0-3][0-9]([0-9]{2}|[0-9]{4}|[0-9]{6}))$",
+    "secret": r"(?i)example|sample|placeholder|changeme|your|xxxx|0000|1234",
 }
-#: Known values: reserved names, address ranges that name no person's machine, ranges of card issuers.
-KNOWN_REAL = {"email": r"\.(com|org|net|edu|gov|de|fr|es|uk|eu)$", "card": r"^(3[47]|4|5[1-5]|2[2-7]|6)", "phone": r"^\+?[1-9]"}
-KNOWN_UNREAL = {"email": r"\.(png|jpg|gif|js|css|py)$", "ip": r"^(0|10|127|255|192\.168)\.", "card": r"^(0+|1+)$", "phone": r"^\+?0{3}"}
 USUAL_FORM = {
     "email": r"^[^@]{2,40}(@| ?[(\[])", "ip": r"^([1-9][0-9]{0,2}\.){3}[0-9]{1,3}$",
     "card": r"^([0-9]{4}[ -]?){3}[0-9]{4}$|^[0-9]{15}$", "phone": r"^(\+[0-9]{1,3}[ .-]?)?[(]?[0-9]{2,4}[)]?[ .-]?[0-9]{3}",
+    "account": r"^[0-9]{12,}$", "secret": r"^(?!.*[A-Za-z]{8})(?=(.*[0-9]){4})",
 }
 
-LABELERS = ("pattern", "known", "context", "form")
+LABELERS = ("checks", "known", "context", "form")
+#: Positions are summed over so many parts of a text at a time.
+RUN = 256
 #: What the span classifier sees: three votes, the kind of character on either side, and the number of digits.
 FEATURES = ("known", "context", "form", "before", "after", "digits")
 ROUNDS = 50
@@ -88,6 +107,8 @@ def _passes(kind: str, value: Column) -> Column:
     """The checks that a match of a strict pattern must pass."""
     if kind == "email":
         return F.lit(True)
+    if kind in JUDGED_KINDS:  # few different characters make a filler, not a number or key of someone
+        return F.size(F.array_distinct(F.split(value, ""))) >= 5
     if kind == "ip":
         return F.forall(F.split(value, r"\."), lambda part: F.ltrim(part, F.lit("0")).rlike("^([0-9]{0,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"))
     digits = F.regexp_replace(value, "[^0-9]", "")
@@ -96,23 +117,27 @@ def _passes(kind: str, value: Column) -> Column:
     return F.when(F.length(digits).between(13, 19), _luhn(digits)).otherwise(False)
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """Leftmost matches, from left to right: start, end and the surrounding text."""
-    # Marks around each match make every second part of the split text a match.
-    marked = F.regexp_replace(F.translate(text, "\x01", "\x02"), f"(?:{pattern})", "\x01$0\x01")
-    parts = F.split(marked, "\x01")
-    none = F.expr("cast(array() as array<struct<start: int, end: int, value: string>>)")
+def _parts(text: Column, pattern: str) -> Column:
+    """The text cut at its leftmost matches; every second part is a match."""
+    return F.split(F.regexp_replace(F.translate(text, "\x01", "\x02"), f"(?:{pattern})", "\x01$0\x01"), "\x01")
 
-    def step(done: Column, part: Column) -> Column:
-        end = done["end"] + F.length(part)
-        match = F.struct(done["end"].alias("start"), end.alias("end"), part.alias("value"))
-        return F.struct(
-            end.alias("end"), (~done["inside"]).alias("inside"),
-            F.when(done["inside"], F.array_append(done["found"], match)).otherwise(done["found"]).alias("found"),
-        )
 
-    start = F.struct(F.lit(0).alias("end"), F.lit(False).alias("inside"), none.alias("found"))
-    return F.when(F.size(parts) > 1, F.aggregate(parts, start, step, lambda done: done["found"])).otherwise(none)
+def _starts(parts: Column) -> Column:
+    """Where each part starts, in runs: that of part n is item n % RUN of run n / RUN.
+
+    Appending copies an array, so one array for all parts would take quadratic time.
+    """
+    def run(n: Column) -> Column:
+        return F.slice(parts, n * RUN + 1, F.lit(RUN))
+
+    numbers = F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / RUN).cast("int"))
+    lengths = F.transform(numbers, lambda n: F.aggregate(run(n), F.lit(0), lambda done, part: done + F.length(part)))
+
+    def append(starts: Column, length: Column) -> Column:
+        return F.array_append(starts, F.element_at(starts, -1) + length)
+
+    firsts = F.aggregate(lengths, F.array(F.lit(0)), append)
+    return F.transform(firsts, lambda first, n: F.aggregate(run(n), F.array(first), lambda starts, part: append(starts, F.length(part))))
 
 
 def _vote(real: Column, unreal: Column) -> Column:
@@ -131,37 +156,41 @@ def _side(character: Column) -> Column:
     )
 
 
-def _candidates(text: Column, kind: str, pattern: str, strict: bool) -> Column:
+def _candidates(parts: Column, starts: Column, kind: str, strict: bool) -> Column:
     """Matches of a pattern with the labelers' votes and the classifier's features."""
 
-    def judge(match: Column) -> Column:
-        value, start, end = match["value"], match["start"], match["end"]
-        near = F.greatest(start - CONTEXT, F.lit(0))
-        before = F.lower(F.substring(text, near + 1, start - near))
-        valid = _passes(kind, value) if strict else F.lit(False)
+    def judge(n: Column) -> Column:
+        value, start = F.get(parts, n), F.get(F.get(starts, F.floor(n / RUN).cast("int")), n % RUN)
+        before = F.lower(F.right(F.get(parts, n - 1), F.lit(CONTEXT)))
+        checked = strict or kind in JUDGED_KINDS
+        passes = _passes(kind, value) if checked else F.lit(False)
         votes = {
-            "pattern": _vote(valid, ~valid) if strict else F.lit("-"),
+            "checks": F.when(passes, "1").otherwise("0") if checked else F.lit("-"),
             "known": _vote(_found(KNOWN_REAL.get(kind), value), _found(KNOWN_UNREAL[kind], value)),
             "context": _vote(before.rlike(rf"\b({SPEAKS_FOR[kind]})\b"), before.rlike(rf"\b({SPEAKS_AGAINST[kind]})\b")),
             "form": F.when(value.rlike(USUAL_FORM[kind]), "1").otherwise("0"),
             "before": _side(F.right(before, F.lit(1))),
-            "after": _side(F.substring(text, end + 1, F.lit(1))),
+            "after": _side(F.left(F.get(parts, n + 1), F.lit(1))),
             "digits": F.least(F.length(F.regexp_replace(value, "[^0-9]", "")), F.lit(20)).cast("string"),
         }
         return F.struct(
-            F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), F.lit(strict).alias("strict"),
-            valid.alias("valid"), *[vote.alias(name) for name, vote in votes.items()],
+            F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(value)).alias("end"), F.lit(strict).alias("strict"),
+            *[vote.alias(name) for name, vote in votes.items()],
         )
 
-    return F.transform(_matches(text, pattern), judge)
+    return F.transform(F.filter(F.sequence(F.lit(0), F.size(parts) - 1), lambda n: n % 2 == 1), judge)
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
     """`docs` without text, with the array `candidates` of possible spans, judged by all labelers."""
     text = F.coalesce("text", F.lit(""))
-    strict = [_candidates(text, kind, STRICT[kind], strict=True) for kind in KINDS]
-    loose = [_candidates(text, kind, pattern, strict=False) for kind, pattern in LOOSE.items()]
-    return docs.withColumn("candidates", F.concat(*strict, *loose)).drop("text")
+    patterns = [(kind, pattern, found is STRICT) for found in (STRICT, LOOSE) for kind, pattern in found.items()]
+    parts, starts = ([f"__{name}_{n}" for n in range(len(patterns))] for name in ("parts", "starts"))
+    # Columns of their own are computed once, where an expression inside a lambda is computed for every item.
+    cut = docs.withColumns({name: _parts(text, pattern) for name, (_, pattern, _) in zip(parts, patterns)}).drop("text")
+    placed = cut.withColumns({to: _starts(F.col(name)) for to, name in zip(starts, parts)})
+    judged = [_candidates(F.col(p), F.col(s), kind, strict) for p, s, (kind, _, strict) in zip(parts, starts, patterns)]
+    return placed.withColumn("candidates", F.concat(*judged)).drop(*parts, *starts)
 
 
 def estimate_real(votes: Iterable[tuple[str, int]]) -> dict[str, float]:
@@ -218,7 +247,7 @@ def train_classifier(counted: Iterable[Row]) -> dict[str, float]:
 def find_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """`docs` without text, with the array `found`: kind, start, end, and whether the strict pattern found it.
 
-    Spans are ordered by kind (as in `KINDS`), then start.
+    Spans are ordered by kind (as in `KINDS`, then `JUDGED_KINDS`), then start.
     """
     judged = stage(find_candidates(without(docs, ["found", "candidates"])), "personal_data")
     counted = (
@@ -227,7 +256,7 @@ def find_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> DataFra
     )
     weights = train_classifier(counted)
     known = F.create_map(*[F.lit(x) for item in (weights or {"": 0.0}).items() for x in item])
-    base = F.filter("candidates", lambda c: c["valid"])
+    base = F.filter("candidates", lambda c: c["strict"] & (c["checks"] == "1"))
 
     def likely(c: Column) -> Column:
         keys = [c["kind"], *[F.concat_ws(":", c["kind"], F.lit(name), c[name]) for name in FEATURES]]
@@ -236,11 +265,14 @@ def find_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> DataFra
     def apart(c: Column) -> Column:
         return ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
 
-    added = F.filter("candidates", lambda c: ~c["strict"] & apart(c) & likely(c))
-    order = F.array(*map(F.lit, KINDS))
+    def spoken_against(c: Column) -> Column:
+        return (c["known"] == "0") | (c["context"] == "0")
+
+    added = F.filter("candidates", lambda c: ~c["strict"] & ~spoken_against(c) & apart(c) & likely(c))
+    order = F.array(*map(F.lit, KINDS + JUDGED_KINDS))
     spans = F.array_sort(F.transform(F.concat("base", added), lambda c: F.struct(
         F.array_position(order, c["kind"]).alias("nth"), c["start"].alias("start"), c["end"].alias("end"),
-        c["kind"].alias("kind"), c["valid"].alias("strict"),
+        c["kind"].alias("kind"), c["strict"].alias("strict"),
     )))
     return judged.withColumn("base", base).withColumn("found", spans).drop("base", "candidates")
 
@@ -248,8 +280,8 @@ def find_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> DataFra
 def span_report(docs: DataFrame) -> DataFrame:
     """Per document: spans found by strict patterns, counted by kind and digested, and all spans as text.
 
-    Columns: doc_id, n_email, n_ip, n_card, n_phone, base_sha256 and spans. Spans are written
-    as kind:start:end and joined by commas.
+    Columns: doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans and n_spans. Spans are
+    written as kind:start:end and joined by commas; n_spans counts those of the classifier, too.
     """
     found = find_personal_data(docs.select("doc_id", "text"))
 
@@ -261,4 +293,7 @@ def span_report(docs: DataFrame) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    return found.select("doc_id", *map(count, KINDS), F.sha2(written(strict), 256).alias("base_sha256"), written(F.col("found")).alias("spans"))
+    return found.select(
+        "doc_id", *map(count, KINDS), F.sha2(written(strict), 256).alias("base_sha256"),
+        written(F.col("found")).alias("spans"), F.size("found").cast("long").alias("n_spans"),
+    )

@@ -80,6 +80,23 @@ def test_personal_data_spans(spark):
     assert personal_data.span_report(docs(spark, "x").limit(0)).count() == 0
 
 
+def test_secrets_and_account_numbers_are_judged_by_their_surroundings(spark):
+    # All values are made up for the test.
+    token, number = "9f8a7b6c5d4e3f2a1b0c9d8e7f6a5b4c", "4539578763621487"
+    texts = [f'token = "{token}" ends', f"account {number} closed", f"é commit {token} merged", "order 1700000000 shipped"]
+    rows = personal_data.span_report(docs(spark, *texts * 30)).orderBy("doc_id").collect()
+    assert [r["spans"] for r in rows] == ["secret:9:41", "account:8:24", "", ""] * 30
+    assert [r["n_spans"] for r in rows] == [1, 1, 0, 0] * 30
+    assert {tuple(r)[1:6] for r in rows} == {(0, 0, 0, 0, hashlib.sha256(b"").hexdigest())}
+
+
+def test_positions_of_many_matches(spark):
+    texts = ["é a.b@c.de, " * 3000, "x" + " 10.0.0.1" * 257]
+    rows = personal_data.span_report(docs(spark, *texts)).orderBy("doc_id").collect()
+    assert rows[0]["spans"].split(",") == [f"email:{12 * n + 2}:{12 * n + 10}" for n in range(3000)]
+    assert rows[1]["spans"].split(",") == [f"ip:{9 * n + 2}:{9 * n + 10}" for n in range(257)]
+
+
 def test_agreeing_labelers_are_believed():
     real = personal_data.estimate_real({"1111": 50, "0000": 50, "-111": 5, "-000": 5}.items())
     assert real["-111"] > 0.9 > 0.1 > real["-000"]
