@@ -75,7 +75,7 @@ KNOWN_REAL = {
 KNOWN_UNREAL = {
     "email": r"\.(png|jpg|gif|js|css|py)$", "ip": r"^(0|10|127|255|192\.168)\.", "card": r"^(0+|1+)$", "phone": r"^\+?0{3}",
     "account": r"^(1[0-9]{9}|1[0-9]{12}|(19|20)[0-9]{2}(0[1-9]|1[0-2])[0-3][0-9]([0-9]{2}|[0-9]{4}|[0-9]{6}))$",
-    "secret": r"(?i)example|sample|placeholder|changeme|your|xxxx|0000|1234",
+    "secret": r"(?i)example|sample|placeholder|changeme|your|xxxx",
 }
 USUAL_FORM = {
     "email": r"^[^@]{2,40}(@| ?[(\[])", "ip": r"^([1-9][0-9]{0,2}\.){3}[0-9]{1,3}$",
