@@ -4,7 +4,8 @@ A snapshot uses the whole catalog and the sales and stock files dated up to its
 each one on its own would read all earlier files again every month. Here each sale is read once
 and gets the months in which it counts: from the month of its file until an earlier copy of the
 same transaction arrives, if ever. Sales and stock are then summed once per month of arrival, and
-only these sums are repeated for the later snapshots.
+only these sums move between machines. They are repeated for the later snapshots where their
+product's rows already are, and so are the catalog's attributes.
 """
 
 from __future__ import annotations
@@ -53,8 +54,14 @@ def month_end_products(raw: RawSources, months: list[str]) -> DataFrame:
     every_month = F.array(*map(F.lit, months)).cast("array<string>")
 
     def in_snapshots(partials: DataFrame, counts: Column) -> DataFrame:
-        """Repeat partials for each snapshot in which they count."""
-        return partials.withColumn("_months", every_month).withColumn(SNAPSHOT, F.explode(counts))
+        """Repeat partials, dealt out by product, for each snapshot in which they count."""
+        dealt = partials.repartition("product_code")
+        return dealt.withColumn("_months", every_month).withColumn(SNAPSHOT, F.explode(counts))
+
+    def by_month(rollup: DataFrame, name: str) -> DataFrame:
+        """One row per product: the measures of each snapshot, keyed by its month."""
+        measures = F.struct(*[c for c in rollup.columns if c not in (SNAPSHOT, "product_code")])
+        return rollup.groupBy("product_code").agg(F.map_from_entries(F.collect_list(F.struct(SNAPSHOT, measures))).alias(name))
 
     sales = in_snapshots(
         rollups.sales_region_partials(counted_sales(raw.sales), "file_month", "until_month"),
@@ -66,22 +73,28 @@ def month_end_products(raw: RawSources, months: list[str]) -> DataFrame:
         ),
         F.filter("_months", lambda m: m >= F.col("file_month")),
     )
-    catalog = cleaning.clean_catalog(raw.catalog).withColumn(SNAPSHOT, F.explode(every_month))
-    key = [SNAPSHOT, "product_code"]
+    sold = rollups.finish_sales_rollup(rollups.merge_region_partials(sales, SNAPSHOT), SNAPSHOT)
+    stocked = rollups.finish_inventory_rollup(stock, SNAPSHOT)
     return (
-        catalog
-        .join(rollups.finish_sales_rollup(rollups.merge_region_partials(sales, SNAPSHOT), SNAPSHOT), key, "left")
-        .join(rollups.finish_inventory_rollup(stock, SNAPSHOT), key, "left")
+        cleaning.clean_catalog(raw.catalog)
+        .join(by_month(sold, "_sold"), "product_code", "left")
+        .join(by_month(stocked, "_stocked"), "product_code", "left")
+        .withColumn(SNAPSHOT, F.explode(every_month))
+        .withColumns({"_sold": F.col("_sold")[F.col(SNAPSHOT)], "_stocked": F.col("_stocked")[F.col(SNAPSHOT)]})
+        .select(SNAPSHOT, *cleaning.CATALOG_COLUMNS, "_sold.*", "_stocked.*")
         .withColumns(products.product_kpis())
         .select(SNAPSHOT, *products.UNIFIED_PRODUCT_COLUMNS)
     )
 
 
 def write_month_ends(snapshots: DataFrame, path: str) -> None:
-    """Write snapshots to one folder per month; months written before are replaced, others stay."""
+    """Write snapshots to one folder per month; months written before are replaced, others stay.
+
+    Every task writes its products to all months, as moving the repeated rows costs more than all else.
+    """
     (
-        snapshots.hint("rebalance", SNAPSHOT)
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(SNAPSHOT).parquet(path)
+        snapshots.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+        .partitionBy(SNAPSHOT).parquet(path)
     )
 
 

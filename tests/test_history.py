@@ -60,6 +60,12 @@ def test_month_ends_equal_rebuilding_each_month(spark):
     assert_each_month_equals_a_rebuild(raw, months)
 
 
+def test_repeated_months_stay_where_their_product_is(spark):
+    raw = sources(spark, [sale("b_20240131_1.xlsx", 2, "SL-1")], [stock("s_20240201_1.csv", 2, "4")])
+    plan = history.month_end_products(raw, ["2024-01", "2024-02"])._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(product_code" in plan and "hashpartitioning(as_of_month" not in plan
+
+
 def test_month_ends_of_landed_tables(spark, data_root):
     raw = load_sources(spark, os.path.join(data_root, "sf0.001"))
     months = history.snapshot_months(raw.sales)
