@@ -46,3 +46,8 @@ def test_rank_has_no_unbounded_single_partition_window(spark, data_root):
     unpartitioned = [line for line, first in zip(windows, specs) if " ASC " in first + " " or " DESC " in first + " "]
     # The only window without a partition spec runs over one row per partition (offsets).
     assert len(unpartitioned) == 1 and "_part" in unpartitioned[0]
+
+
+def test_enriching_sales_repeats_no_catalog_row(spark, data_root):
+    plan = _executed(jobs.enrich_transactions(spark, os.path.join(data_root, "sf0.001")))
+    assert "explode(sequence" not in plan and "_salt" not in plan
