@@ -110,3 +110,14 @@ def test_parse_date_ignores_session_zone(spark):
             assert got == [dt.date(2024, 3, 10), dt.date(2024, 3, 10), dt.date(2024, 12, 31)], zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_parse_date_keeps_a_day_that_the_session_time_zone_skipped(spark):
+    texts = spark.createDataFrame([("2011-12-30",), ("2011-12-30 10:00:00",)], "text string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Apia")
+    try:
+        days = [r[0] for r in texts.select(fx.parse_date("text").cast("string")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert days == ["2011-12-30"] * 2
